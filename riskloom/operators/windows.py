@@ -1,0 +1,45 @@
+"""Trailing time windows per key, split into time buckets.
+
+A range window partitioned by customer puts a customer's whole history in one
+task. Here each key's rows are cut into buckets as wide as the longest
+look-back, and every row is also copied, marked as context, into the next
+bucket. A row's look-back never reaches past the previous bucket, so a window
+partitioned by (key, bucket) sees every row it needs. Context rows are
+dropped after the window. A hot key is spread over as many tasks as it has
+buckets, at the cost of shuffling each row twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.operators.ordering import time_bucket
+
+MICROS = 1_000_000
+
+
+def with_halo(df: DataFrame, key: str, ts: str, width_seconds: int, unique: str | None = None) -> DataFrame:
+    """Rows tagged with ``_bucket`` and ``_context``; each row appears in its
+    own bucket and, as context, in the next one. With ``unique``, repeated
+    copies of a row (same ``unique`` value) are kept once; the copies land in
+    the same partition, so this costs no extra shuffle."""
+    b = time_bucket(F.col(ts), width_seconds)
+    tagged = df.withColumn("_own", b).withColumn("_bucket", F.explode(F.array(b, b + 1)))
+    tagged = tagged.withColumn("_context", F.col("_bucket") != F.col("_own")).drop("_own")
+    tagged = tagged.repartition(key, "_bucket")
+    if unique is not None:
+        tagged = tagged.dropDuplicates([key, "_bucket", unique])
+    return tagged
+
+
+def bucket_window(key: str, order: Column) -> Window:
+    return Window.partitionBy(key, "_bucket").orderBy(order)
+
+
+def own_rows(df: DataFrame) -> DataFrame:
+    return df.where(~F.col("_context")).drop("_context", "_bucket")
+
+
+def micros(ts: str) -> Column:
+    return F.unix_micros(F.col(ts))
