@@ -6,8 +6,6 @@ file whose columns or types drift fails loudly instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # Declared layout of each source table, as Spark DDL.
 TABLE_DDL: dict[str, str] = {
     "customer_profiles": (
@@ -95,9 +93,6 @@ TABLE_DDL: dict[str, str] = {
     ),
 }
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {
-    name: T._parse_datatype_string(ddl) for name, ddl in TABLE_DDL.items()
-}
 
 # Primary key, distribution key and the NOT NULL and VARCHAR(n) declarations
 # of the seven domain tables in their relational source.

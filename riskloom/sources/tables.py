@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.schemas import TABLE_SCHEMAS
+from riskloom.schemas import TABLE_DDL
 
 
 class SchemaMismatch(ValueError):
@@ -22,11 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = Fals
     order and types) and a difference raises :class:`SchemaMismatch` instead
     of being coerced. Only the file footer is read for the check.
     """
-    schema = TABLE_SCHEMAS[name]
+    schema = TABLE_DDL[name]
     path = table_path(data_dir, name)
     if check:
         found = spark.read.parquet(path).schema
-        want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        declared = spark.read.schema(schema).parquet(path).schema
+        want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
         got = [(f.name, f.dataType.simpleString()) for f in found.fields]
         if want != got:
             raise SchemaMismatch(f"{name}: declared {want} but file has {got}")
@@ -36,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = Fals
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream: every file in ``data_dir`` named
     like the table becomes input, in arrival order."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_DDL[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
