@@ -285,3 +285,19 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int
     return agg.select(
         "feature_service", "n", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms")
     )
+
+
+BATCH_SIZES = (1, 5, 10, 25, 50)
+
+
+def p99_pivot(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = BATCH_SIZES) -> DataFrame:
+    """Scenario-by-batch-size matrix of p99 latency: one row per service and
+    concurrency, one column per batch size (runs and variants pooled; 0 when
+    a cell has rows but no success, null when it has no rows)."""
+    s = latency_summary(_log(spark, data_dir), ["feature_service", "concurrency", "batch_size"], {"p99_ms": 99})
+    return (
+        s.groupBy("feature_service", "concurrency")
+        .pivot("batch_size", list(batch_sizes))
+        .agg(F.first("p99_ms"))
+        .withColumnsRenamed({str(b): f"p99_batch_{b}" for b in batch_sizes})
+    )

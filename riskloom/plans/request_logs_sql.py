@@ -103,3 +103,13 @@ SELECT e.feature_service, e.batch_size, e.concurrency, e.mean_ms, e.ms_per_entit
   CAST(sp.features * e.batch_size / e.mean_ms AS DOUBLE) AS features_per_ms
 FROM e LEFT JOIN e s ON s.feature_service = e.feature_service AND s.concurrency = e.concurrency AND s.batch_size = 1
 LEFT JOIN service_profiles sp ON sp.name = e.feature_service"""
+
+P99_PIVOT_SQL = f"""WITH s AS (
+  SELECT feature_service, concurrency, batch_size, {_pct(99)} AS p99
+  FROM feature_request_log GROUP BY ALL
+)
+SELECT feature_service, concurrency,
+  max(p99) FILTER (WHERE batch_size = 1) AS p99_batch_1, max(p99) FILTER (WHERE batch_size = 5) AS p99_batch_5,
+  max(p99) FILTER (WHERE batch_size = 10) AS p99_batch_10, max(p99) FILTER (WHERE batch_size = 25) AS p99_batch_25,
+  max(p99) FILTER (WHERE batch_size = 50) AS p99_batch_50
+FROM s GROUP BY ALL"""

@@ -52,3 +52,5 @@ _FEATURES_CASE = "CASE feature_service " + " ".join(
 WRITE_REQUEST_LOG_SQL = f"""SELECT request_id AS log_id, feature_service, customer_id AS entity_key, request_timestamp,
   {_FEATURES_CASE} AS features_requested, CAST(NULL AS INTEGER) AS response_time_ms
 FROM quote_requests"""
+
+TABLE_ROW_COUNTS_SQL = LOAD_SOURCE_TABLES_SQL

@@ -13,6 +13,7 @@ CASES = [
     ("staged_bulk_load", tables_sql.STAGED_BULK_LOAD_SQL),
     ("batch_insert", tables_sql.BATCH_INSERT_SQL),
     ("write_request_log", tables_sql.WRITE_REQUEST_LOG_SQL),
+    ("table_row_counts", tables_sql.TABLE_ROW_COUNTS_SQL),
 ]
 
 

@@ -32,6 +32,7 @@ CASES = [
     (request_logs, "ab_comparison", request_logs_sql.AB_COMPARISON_SQL),
     (request_logs, "scaling_fit", request_logs_sql.SCALING_FIT_SQL),
     (request_logs, "batch_efficiency", request_logs_sql.BATCH_EFFICIENCY_SQL),
+    (request_logs, "p99_pivot", request_logs_sql.P99_PIVOT_SQL),
 ]
 
 
