@@ -3,7 +3,6 @@ triage context, payout estimates and the claims aggregation table."""
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -264,24 +263,28 @@ def claims_aggregation_table(spark: SparkSession, data_dir: str, as_of: str = AS
     rows = with_customers(claims, read_table(spark, data_dir, "customer_profiles"))
     ts = F.col("event_timestamp")
     req = F.col("claim_amount_requested")
-    only_claims = lambda c: F.when(F.col("_is_claim"), c)
     aggs = {
         **_horizon_aggs(as_of),
         "total_claims_amount_lifetime": F.coalesce(F.sum(req), F.lit(0).cast("decimal(25,2)")),
         "_avg": F.avg(req.cast("double")),
         "max_claim_amount": F.max(req),
-        "_first": F.min(only_claims(ts)),
-        "_last": F.max(only_claims(ts)),
+        "_first": F.min(F.when(F.col("_is_claim"), ts)),
+        "_last": F.max(F.when(F.col("_is_claim"), ts)),
         **{n: c for n, c in _outcome_aggs().items()},
         "siu_referral_count": count_where(F.col("siu_referral")),
         "avg_settlement_days": F.avg(F.col("days_to_settlement").cast("double")),
-        "litigation_rate": F.avg(only_claims(F.col("litigation_flag").cast("int"))),
+        "litigation_rate": F.avg(F.when(F.col("_is_claim"), F.col("litigation_flag").cast("int"))),
     }
     agg = rows.groupBy("customer_id").agg(*[c.alias(n) for n, c in aggs.items()])
     n = F.col("total_claims_lifetime")
     has = n > 0
-    dec = lambda c, t: F.coalesce(c, F.lit(0)).cast(t)
-    share = lambda name: F.when(has, F.col(name)).otherwise(F.lit(0.0))
+
+    def dec(c, t: str):
+        return F.coalesce(c, F.lit(0)).cast(t)
+
+    def share(name: str):
+        return F.when(has, F.col(name)).otherwise(F.lit(0.0))
+
     return agg.select(
         "customer_id",
         n.cast("int").alias("total_claims_lifetime"),

@@ -69,7 +69,9 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature values current at each quote request's own time (7-day time-to-live)."""
     use_utc(spark)
     requests = read_table(spark, data_dir, "quote_requests").select("request_id", "customer_id", "request_timestamp")
-    hist = lambda t: read_table(spark, data_dir, t)
+    def hist(table: str) -> DataFrame:
+        return read_table(spark, data_dir, table)
+
     out = point_in_time_join(
         requests,
         "customer_id",
