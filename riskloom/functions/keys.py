@@ -23,3 +23,28 @@ def strict_date(text: Column) -> Column:
     month and day; null for anything else."""
     shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
+
+
+# Policy keys are 'POL', the owner's eight customer digits and a two-digit
+# sequence; product codes are the upper-cased first three letters of the
+# policy type followed by a number.
+POLICY_KEY_PATTERN = r"^POL[0-9]{10}$"
+PRODUCT_CODE_PATTERN = r"^[A-Z]{3}[0-9]+$"
+
+
+def customer_key(number: Column) -> Column:
+    """``CUST`` followed by the number zero-padded to eight digits."""
+    return F.format_string("CUST%08d", number.cast("bigint"))
+
+
+def policy_key(customer_digits: Column, sequence: Column) -> Column:
+    return F.format_string("POL%08d%02d", customer_digits.cast("bigint"), sequence.cast("int"))
+
+
+def product_code_prefix(policy_type: Column) -> Column:
+    return F.upper(F.substring(policy_type, 1, 3))
+
+
+def days_before(as_of: Column, days: Column) -> Column:
+    """The date ``days`` before ``as_of``, as ``yyyy-MM-dd`` text."""
+    return F.date_format(F.date_sub(as_of, days.cast("int")), "yyyy-MM-dd")

@@ -310,3 +310,45 @@ def stream_latency_by_service(
 
     _run(agg, root, each, mode="update")
     return table.read()
+
+
+def stream_trailing_transaction_totals(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """24-hour trailing transaction count and amount per customer, sliding
+    every hour, on the transaction stream under a five-minute watermark.
+
+    Valid transactions are first summed into hourly tiles per customer; the
+    tiles are then re-aggregated by a 24-hour window sliding by one hour. Each
+    transaction lands in one tile instead of being copied into 24 overlapping
+    windows, and the state holds sums and counts, never rows. A window is
+    emitted once the watermark passes its end.
+    """
+    use_utc(spark)
+    root = root or new_run_dir(spark, "streams/trailing_totals")
+    decoded = decode(stream_table(spark, data_dir, "transaction_events", files_per_batch), TRANSACTION_PAYLOAD)
+    events = (
+        decoded.where(F.col("_valid"))
+        .select(*payload_columns(TRANSACTION_PAYLOAD))
+        .withWatermark("event_timestamp", "5 minutes")
+        .select("customer_id", "transaction_id", "amount", F.window("event_timestamp", "1 hour").alias("tile"))
+        .dropDuplicates(["transaction_id", "tile"])
+    )
+    tiles = events.groupBy("customer_id", "tile").agg(
+        F.count(F.lit(1)).alias("tile_count"), F.sum("amount").alias("tile_amount")
+    )
+    trailing = tiles.groupBy(
+        "customer_id", F.window(F.window_time("tile"), "24 hours", "1 hour").alias("w")
+    ).agg(F.sum("tile_count").alias("txn_count_24h"), F.sum("tile_amount").alias("amount_sum_24h"))
+    out = f"{root}/trailing"
+    _run(
+        trailing.select(
+            "customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            "txn_count_24h", "amount_sum_24h",
+        ),
+        root,
+        sink_path=out,
+    )
+    return spark.read.schema(
+        "customer_id string, window_start timestamp, window_end timestamp, txn_count_24h bigint, amount_sum_24h double"
+    ).parquet(out)

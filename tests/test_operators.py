@@ -205,3 +205,17 @@ def test_decode_rules(spark):
     df = spark.createDataFrame(rows, "msg_offset bigint, msg_partition int, msg_key string, msg_value string, msg_timestamp timestamp")
     got = dict(zip(cases, [r["_valid"] for r in decode(df, TRANSACTION_PAYLOAD).orderBy("msg_offset").collect()]))
     assert got == {k: k.startswith("valid") for k in cases}
+
+
+def test_key_builders(spark):
+    from riskloom.functions.keys import customer_key, customer_number, days_before, policy_key, strict_date
+
+    df = spark.createDataFrame([(139, 0, "2026-07-01", "CUST00000139"), (7, 12, "2026-03-01", "cust00000007")], "n int, s int, d string, k string")
+    got = df.select(
+        customer_key(F.col("n")), policy_key(F.col("n"), F.col("s")), days_before(F.to_date("d"), F.lit(1)),
+        customer_number(F.col("k")), strict_date(F.lit("2026-02-30")),
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        ("CUST00000139", "POL0000013900", "2026-06-30", 139, None),
+        ("CUST00000007", "POL0000000712", "2026-02-28", None, None),
+    ]

@@ -89,3 +89,29 @@ def test_transaction_windows_within_bounds(spark, odd):
     for (c, w), (n, s) in allowed.items():
         if w + dt.timedelta(hours=1) <= max_t - dt.timedelta(minutes=5):
             assert (c, w) in got
+
+
+def test_trailing_totals_from_tiles(spark, odd):
+    got = spark_rows(jobs.stream_trailing_transaction_totals(spark, odd))
+    assert got
+    con = duck(odd)
+    sql = jobs_sql.INGEST_TRANSACTION_STREAM_SQL
+    import datetime as dt
+
+    rows = con.execute(f"WITH x AS ({sql}) SELECT customer_id, event_timestamp::TIMESTAMP, amount FROM x").fetchall()
+    max_t = max(r[1] for r in rows)
+    by_customer = {}
+    for c, t, a in rows:
+        by_customer.setdefault(c, []).append((t, a))
+    emitted = {(r[0], r[1]) for r in got}
+    for c, start, end, n, s in got:
+        inside = [a for t, a in by_customer[c] if start <= t < end]
+        assert n == len(inside)
+        assert abs(s - sum(x for x in inside if x is not None)) < 1e-6
+    for c, events in by_customer.items():
+        for t, _ in events:
+            hour = t.replace(minute=0, second=0, microsecond=0)
+            for k in range(24):
+                start = hour - dt.timedelta(hours=k)
+                if start + dt.timedelta(hours=24) <= max_t - dt.timedelta(minutes=5):
+                    assert (c, start) in emitted

@@ -20,6 +20,7 @@ CASES = [
     (claims, "preview_rows", claims_sql.PREVIEW_ROWS_SQL),
     (policies, "policy_premiums", policies_sql.POLICY_PREMIUMS_SQL),
     (policies, "policy_start_check", policies_sql.POLICY_START_CHECK_SQL),
+    (policies, "policy_key_check", policies_sql.POLICY_KEY_CHECK_SQL),
     (transactions, "trailing_aggregates", transactions_sql.TRAILING_AGGREGATES_SQL),
     (transactions, "transaction_velocity", transactions_sql.TRANSACTION_VELOCITY_SQL),
     (transactions, "daily_transaction_features", transactions_sql.DAILY_TRANSACTION_FEATURES_SQL),
@@ -42,3 +43,22 @@ def test_matches_sql(spark, request, which, module, name, sql):
     data_dir = request.getfixturevalue(which)
     got = getattr(module, name)(spark, data_dir)
     assert_same_rows(got, duck(data_dir), sql)
+
+
+def test_claims_aggregation_table_agrees_with_parts(spark, odd):
+    table = {r["customer_id"]: r for r in claims.build_claims_aggregations(spark, odd).collect()}
+    horizons = {r["customer_id"]: r for r in claims.claims_horizons(spark, odd).collect()}
+    recency = {r["customer_id"]: r for r in claims.claim_recency(spark, odd).collect()}
+    mix = {r["customer_id"]: r for r in claims.claims_outcome_mix(spark, odd).collect()}
+    assert set(table) == set(horizons) == set(recency)
+    for c, row in table.items():
+        h = horizons[c]
+        assert row["total_claims_lifetime"] == h["total_claims_lifetime"]
+        assert row["claims_count_5y"] == h["claims_count_5y"]
+        assert row["total_claims_amount_3y"] == h["total_claims_amount_3y"]
+        assert row["days_since_last_claim"] == recency[c]["days_since_last_claim"]
+        if c in mix:
+            # Claims after the as-of time are left out of the table, never added.
+            assert row["fraud_claims_count"] <= mix[c]["fraud_claims_count"]
+        else:
+            assert row["total_claims_lifetime"] == 0 and row["days_since_last_claim"] == 9999
