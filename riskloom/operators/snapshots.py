@@ -27,9 +27,10 @@ def _stamp(end: datetime) -> str:
 class SnapshotStore:
     """Snapshot versions and their run log under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self._last: tuple[datetime, str] | None = None
 
     def runs(self) -> DataFrame | None:
@@ -69,7 +70,8 @@ class SnapshotStore:
         return path
 
     def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(path)
 
     def current(self) -> DataFrame | None:
         last = self.last_run()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.snapshots import SnapshotStore, materialize_incremental as merge_since_last, materialize_range
 from riskloom.operators.views import customer_view
-from riskloom.schemas import VIEW_FIELD_NAMES, VIEW_NAME
+from riskloom.schemas import TABLE_DDL, VIEW_FIELD_NAMES, VIEW_NAME
 from riskloom.session import new_run_dir, shared_dir, use_utc
 from riskloom.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def materialize_incremental(spark: SparkSession, data_dir: str, root: str | None
     incremental run ending 2026-07-01; return the snapshot after the second.
     Rerunning either run, or resuming after a stop, gives the same snapshot."""
     use_utc(spark)
-    store = SnapshotStore(spark, root or new_run_dir(spark, "snapshots/risk_incremental"))
+    store = SnapshotStore(spark, root or new_run_dir(spark, "snapshots/risk_incremental"), TABLE_DDL["customer_risk_metrics"])
     history = read_table(spark, data_dir, "customer_risk_metrics")
     merge_since_last(store, history, datetime(2026, 6, 15), RISK_TTL)
     return merge_since_last(store, history, datetime(2026, 7, 1), RISK_TTL)
@@ -48,7 +48,7 @@ def incremental_replay(spark: SparkSession, data_dir: str, root: str | None = No
     2026-07-01; return the final snapshot, equal to one full materialization
     over 2026-05-26 to 2026-07-01."""
     use_utc(spark)
-    store = SnapshotStore(spark, root or new_run_dir(spark, "snapshots/risk_replay"))
+    store = SnapshotStore(spark, root or new_run_dir(spark, "snapshots/risk_replay"), TABLE_DDL["customer_risk_metrics"])
     history = read_table(spark, data_dir, "customer_risk_metrics")
     result = None
     for day in range(30):

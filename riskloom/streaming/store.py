@@ -21,9 +21,14 @@ from pyspark.sql.utils import AnalysisException
 
 
 class _CommitLog:
+    """The commit log of one sink. A sink has a single writer (its streaming
+    query), so the log is read from storage once and then kept current as
+    batches commit."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: dict[int, str] | None = None
 
     def entries(self) -> DataFrame | None:
         try:
@@ -38,17 +43,19 @@ class _CommitLog:
     def committed(self) -> dict[int, str]:
         """Batch id to folder; one folder per batch. The log holds one small
         entry per micro-batch, so it is read to the driver whole."""
-        entries = self.entries()
-        if entries is None:
-            return {}
-        rows = entries.groupBy("batch_id").agg(F.min("path").alias("path")).collect()
-        return {r["batch_id"]: r["path"] for r in rows}
+        if self._committed is None:
+            entries = self.entries()
+            rows = [] if entries is None else entries.groupBy("batch_id").agg(F.min("path").alias("path")).collect()
+            self._committed = {r["batch_id"]: r["path"] for r in rows}
+        return dict(self._committed)
 
     def write(self, batch_id: int, df: DataFrame) -> str:
         path = f"{self.root}/data/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(path).alias("path"))
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        if self._committed is not None:
+            self._committed.setdefault(batch_id, path)
         return path
 
 
