@@ -51,6 +51,7 @@ def point_in_time_join(
     ttl: timedelta | None,
     feature_ts: str = "event_timestamp",
     feature_created: str = "created_at",
+    bucket: timedelta = timedelta(days=1),
 ) -> DataFrame:
     """Attach, per entity row and per feature table, the newest feature row at
     or before the entity time and no older than ``ttl``.
@@ -61,25 +62,30 @@ def point_in_time_join(
     all its columns come from that one row, nulls included. No row gives
     nulls.
 
-    No range join is used: entity and feature rows are unioned, sorted by
-    time with feature rows before entity rows at the same instant, and the
-    last feature row is carried forward as one struct. The sort is split by
-    time buckets one ``ttl`` wide: each feature row is copied into its own
-    bucket and the next, which is all an entity row can reach. A customer who
-    owns a large share of the rows is therefore spread over many tasks. All
-    tables are handled in one shuffle.
+    No range join is used. Entity and feature rows are unioned, cut into time
+    buckets ``bucket`` wide per key, sorted by time within each (key, bucket)
+    with feature rows before entity rows at the same instant, and the newest
+    feature row is carried forward as one struct. What an entity row needs
+    from before its bucket is a single row per table: the newest feature row
+    of any earlier bucket, found from a per-(key, bucket) summary (combined
+    map-side, so its shuffle is small) and joined back by (key, bucket). The
+    rows themselves are shuffled once; a key holding a large share of them is
+    spread over as many tasks as it has buckets, whatever the time-to-live.
     """
     ent_cols = entities.columns
     n = len(features)
     ent_struct = F.struct(*[F.col(c) for c in ent_cols])
     ent_type = entities.select(ent_struct).schema[0].dataType
-    packs = [F.struct(*[F.col(c) for c in cols], F.col(feature_ts).alias("_ts")) for _, _, cols in features]
+    # Each feature row travels as one struct led by its ordering columns, so
+    # that max() picks the newest row.
+    packs = [
+        F.struct(F.col(feature_ts).alias("_ts"), F.col(feature_created).alias("_cr"), *[F.col(c) for c in cols])
+        for _, _, cols in features
+    ]
     pack_types = [hist.select(p).schema[0].dataType for (_, hist, _), p in zip(features, packs)]
 
     def slots(own: int | None, value) -> list:
-        return [
-            (value if j == own else F.lit(None).cast(pack_types[j])).alias(f"_f{j}") for j in range(n)
-        ]
+        return [(value if j == own else F.lit(None).cast(pack_types[j])).alias(f"_f{j}") for j in range(n)]
 
     unioned = entities.select(
         F.col(key).alias("_k"),
@@ -100,34 +106,30 @@ def point_in_time_join(
                 *slots(i, packs[i]),
             )
         )
-
-    if ttl is not None:
-        width = int(ttl.total_seconds() * 1_000_000)
-        bucket = F.floor(F.unix_micros(F.col("_t")) / F.lit(width))
-        is_feature = F.col("_kind") < F.lit(n)
-        # Feature rows also serve the following bucket; entity rows stay in their own.
-        unioned = unioned.withColumn(
-            "_b", F.explode(F.when(is_feature, F.array(bucket, bucket + 1)).otherwise(F.array(bucket)))
-        )
-        part = ["_k", "_b"]
-    else:
-        part = ["_k"]
+    width = int(bucket.total_seconds() * 1_000_000)
+    rows = unioned.withColumn("_b", F.floor(F.unix_micros(F.col("_t")) / F.lit(width)).cast("bigint"))
+    # Newest feature row of each table strictly before each bucket that has rows.
+    per_bucket = rows.groupBy("_k", "_b").agg(*[F.max(f"_f{i}").alias(f"_f{i}") for i in range(n)])
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_k", "_b", *[F.max(f"_f{i}").over(earlier).alias(f"_c{i}") for i in range(n)])
 
     w = (
-        Window.partitionBy(*part)
+        Window.partitionBy("_k", "_b")
         .orderBy(F.col("_t"), F.col("_kind"), F.col("_c").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = unioned.select(
-        "_entity", "_t", "_kind",
-        *[F.last(F.col(f"_f{i}"), ignorenulls=True).over(w).alias(f"_f{i}") for i in range(len(features))],
+    in_bucket = rows.select(
+        "_k", "_b", "_entity", "_t", "_kind",
+        *[F.last(F.col(f"_f{i}"), ignorenulls=True).over(w).alias(f"_f{i}") for i in range(n)],
     ).where(F.col("_kind") == F.lit(n))
+    # Anything found inside the bucket is newer than anything carried in.
+    current = in_bucket.join(carried, ["_k", "_b"], "left")
 
     out = [F.col("_entity")[c].alias(c) for c in ent_cols]
     for i, (_, _, cols) in enumerate(features):
-        s = F.col(f"_f{i}")
+        s = F.coalesce(F.col(f"_f{i}"), F.col(f"_c{i}"))
         if ttl is not None:
             floor_ts = F.col("_t") - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
             s = F.when(s["_ts"] >= floor_ts, s)
         out += [s[c].alias(c) for c in cols]
-    return carried.select(*out)
+    return current.select(*out)

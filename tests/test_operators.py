@@ -5,6 +5,8 @@ import datetime as dt
 import json
 import random
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -138,7 +140,8 @@ def test_point_in_time_edges(spark):
     assert got == {"r1": 1, "r2": 2, "r3": None, "r4": 5, "r5": None, "r6": None}
 
 
-def test_point_in_time_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket", [dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=10)])
+def test_point_in_time_matches_brute_force(spark, bucket):
     rng = random.Random(7)
     ttl = dt.timedelta(days=3)
     keys = ["hot"] * 6 + ["a", "b", "c"]
@@ -146,7 +149,8 @@ def test_point_in_time_matches_brute_force(spark):
     entities = [(f"r{i}", rng.choice(keys + ["zzz"]), T0 + dt.timedelta(hours=rng.randint(0, 24 * 32))) for i in range(300)]
     e = spark.createDataFrame(entities, "request_id string, customer_id string, request_timestamp timestamp")
     f = spark.createDataFrame(feats, "customer_id string, event_timestamp timestamp, created_at timestamp, v int")
-    got = {r["request_id"]: r["v"] for r in point_in_time_join(e, "customer_id", "request_timestamp", [("f", f, ["v"])], ttl).collect()}
+    joined = point_in_time_join(e, "customer_id", "request_timestamp", [("f", f, ["v"])], ttl, bucket=bucket)
+    got = {r["request_id"]: r["v"] for r in joined.collect()}
     want = _pit_brute(entities, feats, ttl)
     # Rows tying on both times may be resolved either way; the data above has none
     # that matter when both the winner's value and times are compared.
