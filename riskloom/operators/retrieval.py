@@ -23,6 +23,16 @@ def lookup(requests: DataFrame, snapshot: DataFrame, key: str = "customer_id") -
     return requests.join(snapshot, key, "left")
 
 
+def attach_request_context(
+    requests: DataFrame, context: dict | DataFrame, on: str = "request_id"
+) -> DataFrame:
+    """Add request-time inputs to entity rows: a dict gives every row the same
+    values; a DataFrame gives each request its own, joined on ``on``."""
+    if isinstance(context, dict):
+        return requests.withColumns({k: F.lit(v) for k, v in context.items()})
+    return requests.join(context, on, "left")
+
+
 def lookup_with_default(
     entities: DataFrame,
     values: DataFrame,

@@ -41,3 +41,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
+
+
+def query_source(spark: SparkSession, data_dir: str, sql: str, tables: list[str]) -> DataFrame:
+    """A SQL query used as a source: ``tables`` are read with their declared
+    schemas and registered as temporary views under their own names, then
+    ``sql`` runs over them. The result is an ordinary lazy DataFrame."""
+    for name in tables:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(sql)
