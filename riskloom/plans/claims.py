@@ -323,5 +323,5 @@ def build_claims_aggregations(spark: SparkSession, data_dir: str, as_of: str = A
     folder, and return the table read back."""
     table = claims_aggregation_table(spark, data_dir, as_of)
     target = new_run_dir(spark, "claims_aggregations")
-    table.write.mode("overwrite").parquet(target)
+    table.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

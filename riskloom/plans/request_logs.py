@@ -88,7 +88,7 @@ def write_benchmark_report(summary: DataFrame, target: str) -> None:
         F.struct(*[c for c in summary.columns if c not in CONFIG]).alias("metrics"),
     )
     nested = summary.groupBy("run_id").agg(F.sort_array(F.collect_list(scenario)).alias("scenarios"))
-    nested.write.mode("overwrite").json(target)
+    nested.write.mode("errorifexists").json(target)
 
 
 def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shared folder."""
     summary = benchmark_summary(spark, data_dir)
     target = new_run_dir(spark, "benchmark_report")
-    summary.write.mode("overwrite").parquet(target + "/summary")
+    summary.write.mode("errorifexists").parquet(target + "/summary")
     table = spark.read.parquet(target + "/summary")
     write_benchmark_report(table, target + "/report")
     return table

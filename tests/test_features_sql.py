@@ -37,3 +37,14 @@ def test_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     got = getattr(features, name)(spark, data_dir)
     assert_same_rows(got, duck(data_dir), sql)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["quote_requests_quick", "serve_customer_5_features", "serve_premium_only", "serve_comprehensive_quote", "serve_customer_baseline"],
+)
+def test_serving_keeps_one_row_per_request(spark, odd, name):
+    requests = spark.read.parquet(f"{odd}/quote_requests.parquet")
+    served = getattr(features, name)(spark, odd)
+    assert served.count() == requests.count()
+    assert served.select("request_id").distinct().count() == requests.select("request_id").distinct().count()

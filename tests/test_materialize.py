@@ -56,3 +56,39 @@ def test_versions_are_never_overwritten(spark, odd):
     materialize.materialize_customer_snapshot(spark, odd, root=root)
     assert all(spark.read.parquet(f.rsplit("/", 1)[0]).count() >= 0 for f in files_a)
     assert SnapshotStore(spark, root).runs().count() == 2
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from riskloom.operators.latest import between_times, latest_per_key
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["c1", "c2", "c3"]),
+            st.integers(min_value=0, max_value=40),
+            st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+            st.integers(min_value=0, max_value=9),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    ends=st.lists(st.integers(min_value=1, max_value=40), min_size=1, max_size=5),
+)
+def test_incremental_equals_full(spark, rows, ends):
+    base = datetime(2026, 6, 1)
+    history = spark.createDataFrame(
+        [(k, base + timedelta(days=d), None if c is None else base + timedelta(hours=c), v) for k, d, c, v in rows],
+        "customer_id string, event_timestamp timestamp, created_at timestamp, v int",
+    )
+    ttl = timedelta(days=7)
+    store = SnapshotStore(spark, _root(spark))
+    ends = sorted(set(ends))
+    for e in ends:
+        got = materialize_incremental(store, history, base + timedelta(days=e), ttl)
+    last = base + timedelta(days=ends[-1])
+    full = latest_per_key(between_times(history, base + timedelta(days=ends[0]) - ttl, last))
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(full.select(*history.columns)), key=repr)
