@@ -56,3 +56,14 @@ def test_schema_mismatch_fails(spark, tmp_path, odd):
     read_table(spark, odd, "transactions").withColumn("amount", F.col("amount").cast("string")).write.parquet(str(bad))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "transactions", check=True)
+
+
+def test_partitioned_jdbc_read(spark, odd, tmp_path):
+    from riskloom.sources.relational import DERBY_DRIVER, insert_all_or_nothing, jdbc_read_partitioned
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    df = read_table(spark, odd, "customer_profiles").select("customer_id", "age", "state")
+    insert_all_or_nothing(spark, df, url, "PROFILE_AGES", DERBY_DRIVER, 500)
+    back = jdbc_read_partitioned(spark, url, "PROFILE_AGES", DERBY_DRIVER, "age", 18, 90, 4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == df.count()
