@@ -9,15 +9,15 @@ neither losing nor repeating rows. Sinks commit per micro-batch id (see
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.latest import latest_per_key
 from riskloom.schemas import TABLE_DDL
 from riskloom.session import new_run_dir, use_utc
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.decode import CLAIM_PAYLOAD, TRANSACTION_PAYLOAD, decode, payload_columns, quarantine_rows
-from riskloom.streaming.store import AppendTable, VersionedTable
+from riskloom.streaming.store import AppendTable, ChangeLog
 
 QUARANTINE_SCHEMA = "msg_offset bigint, msg_partition int, msg_timestamp timestamp, msg_value string, reason string"
 TRANSACTION_EVENT_SCHEMA = (
@@ -28,10 +28,6 @@ CLAIM_EVENT_SCHEMA = (
     "claim_id string, customer_id string, claim_amount_requested double, claim_type string, "
     "claim_status string, event_timestamp timestamp"
 )
-CLAIM_STATUS_SCHEMA = (
-    "claim_id string, customer_id string, claim_amount double, claim_type string, claim_status string, "
-    "status_time timestamp, events bigint, status_offset bigint"
-)
 CLAIM_RENAMES = {"claim_amount": "claim_amount_requested", "status": "claim_status"}
 OPEN_STATUSES = ("Pending", "Under Review")
 
@@ -65,8 +61,12 @@ def ingest_transaction_stream(
         first = valid.groupBy("transaction_id").agg(
             F.min_by(F.struct(*[c for c in valid.columns if c not in ("transaction_id", "msg_offset")]), "msg_offset").alias("m")
         ).select("transaction_id", "m.*")
-        seen = history.read_before(batch_id).select("transaction_id")
-        history.append(batch_id, first.join(seen, "transaction_id", "left_anti").select(*[c.split()[0] for c in TRANSACTION_EVENT_SCHEMA.split(", ")]))
+        # Only this batch's ids are looked up in the history, so the history
+        # is scanned without a shuffle and the batch side can be broadcast.
+        seen = history.read_before(batch_id).select("transaction_id").join(
+            first.select("transaction_id"), "transaction_id", "left_semi"
+        )
+        history.append(batch_id, first.join(seen, "transaction_id", "left_anti").select(*history.columns))
 
     _run(decoded, root, each)
     return history.read()
@@ -82,65 +82,86 @@ def ingest_claim_stream(
     history = AppendTable(spark, f"{root}/history", CLAIM_EVENT_SCHEMA)
     quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
     decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
-    cols = [c.split()[0] for c in CLAIM_EVENT_SCHEMA.split(", ")]
+    cols = history.columns
 
     def each(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch_id, quarantine_rows(batch))
         if history.has(batch_id):
             return
         events = batch.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD, CLAIM_RENAMES)).distinct()
-        new = events.join(history.read_before(batch_id), cols, "left_anti")
+        seen = history.read_before(batch_id).join(events.select("claim_id"), "claim_id", "left_semi")
+        new = events.join(seen, cols, "left_anti")
         history.append(batch_id, new)
 
     _run(decoded, root, each)
     return history.read()
 
 
-def _claim_status_merge(payloads: AppendTable, status: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Merge one batch of decoded claim events into the claim status table;
-    returns the new version (None when the batch was already committed)."""
-    if status.has(batch_id):
-        return None
-    valid = batch.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD), "msg_offset")
-    keys = [n for n, _ in CLAIM_PAYLOAD]
-    distinct = valid.select(*keys).distinct()
-    new_payloads = distinct.join(payloads.read_before(batch_id), keys, "left_anti")
-    new_counts = new_payloads.groupBy("claim_id").agg(F.count(F.lit(1)).alias("new_events"))
-    current = F.struct(
-        F.col("event_timestamp").alias("t"), F.col("msg_offset").alias("o"), "customer_id", "claim_amount", "claim_type", "status"
-    )
-    candidates = valid.groupBy("claim_id").agg(F.max(current).alias("c"))
-    prev = status.latest_before(batch_id)
-    before = prev.select(
-        "claim_id",
-        F.struct(
-            F.col("status_time").alias("t"), F.col("status_offset").alias("o"), "customer_id", "claim_amount", "claim_type",
-            F.col("claim_status").alias("status"),
-        ).alias("p"),
-        "events",
-    )
-    merged = before.join(candidates, "claim_id", "full").join(new_counts, "claim_id", "left")
-    best = F.greatest(F.col("p"), F.col("c"))
-    version = merged.select(
-        "claim_id",
-        best["customer_id"].alias("customer_id"),
-        best["claim_amount"].alias("claim_amount"),
-        best["claim_type"].alias("claim_type"),
-        best["status"].alias("claim_status"),
-        best["t"].alias("status_time"),
-        (F.coalesce(F.col("events"), F.lit(0)) + F.coalesce(F.col("new_events"), F.lit(0))).cast("bigint").alias("events"),
-        best["o"].alias("status_offset"),
+CLAIM_STATE_SCHEMA = (
+    "t timestamp, o bigint, customer_id string, claim_amount double, claim_type string, status string, "
+    "payloads array<string>"
+)
+CLAIM_CHANGE_SCHEMA = (
+    "claim_id string, customer_id string, claim_amount double, claim_type string, claim_status string, "
+    "status_time timestamp, events bigint, status_offset bigint, had_status boolean, prev_customer_id string, "
+    "prev_claim_amount double, prev_claim_status string"
+)
+CLAIM_STATUS_COLUMNS = ["claim_id", "customer_id", "claim_amount", "claim_type", "claim_status", "status_time", "events"]
+
+
+def advance_claim(key, batches, state):
+    """Merge one claim's new valid events into its state: the current event
+    is the one with the greatest event time, then offset; the distinct
+    payloads seen so far are counted. Emits the claim's new row with the
+    status it replaces."""
+    had = state.exists
+    if had:
+        t, o, cust, amount, kind, status, payloads = state.get
+        current = (t, o, cust, amount, kind, status)
+        seen = set(payloads)
+    else:
+        current, seen = None, set()
+    previous = current
+    for pdf in batches:
+        seen.update(pdf["payload"])
+        best = pdf.sort_values(["event_timestamp", "msg_offset"]).iloc[-1]
+        cand = (
+            best["event_timestamp"], int(best["msg_offset"]), best["customer_id"], float(best["claim_amount"]),
+            best["claim_type"], best["status"],
+        )
+        if current is None or (cand[0], cand[1]) > (current[0], current[1]):
+            current = cand
+    state.update((*current, sorted(seen)))
+    yield pd.DataFrame(
+        {
+            "claim_id": [key[0]],
+            "customer_id": [current[2]],
+            "claim_amount": [current[3]],
+            "claim_type": [current[4]],
+            "claim_status": [current[5]],
+            "status_time": [current[0]],
+            "events": [len(seen)],
+            "status_offset": [current[1]],
+            "had_status": [had],
+            "prev_customer_id": [previous[2] if had else None],
+            "prev_claim_amount": [previous[3] if had else None],
+            "prev_claim_status": [previous[5] if had else None],
+        }
     )
-    payloads.append(batch_id, new_payloads)
-    status.commit(batch_id, version)
-    return version
 
 
-def _claim_stores(spark: SparkSession, root: str) -> tuple[AppendTable, VersionedTable]:
-    payload_schema = ", ".join(
-        f"{n} {'double' if k == 'number' else ('timestamp' if n == 'event_timestamp' else 'string')}" for n, k in CLAIM_PAYLOAD
+def claim_changes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Per micro-batch, the new status row of every claim with valid events in
+    it, from a state store keyed by claim (one small state per claim: its
+    current event and the distinct payloads seen)."""
+    decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
+    valid = decoded.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD), "msg_offset")
+    keyed = valid.withColumn(
+        "payload", F.to_json(F.struct("customer_id", "claim_amount", "claim_type", "status", "event_timestamp"))
+    )
+    return keyed.groupBy("claim_id").applyInPandasWithState(
+        advance_claim, CLAIM_CHANGE_SCHEMA, CLAIM_STATE_SCHEMA, "update", "NoTimeout"
     )
-    return AppendTable(spark, f"{root}/payloads", payload_schema), VersionedTable(spark, f"{root}/status", CLAIM_STATUS_SCHEMA)
 
 
 def upsert_claim_status_stream(
@@ -149,111 +170,108 @@ def upsert_claim_status_stream(
     """Keep a current-status table per claim from the claim-event stream: the
     valid event with the greatest event time (ties to the greatest offset),
     so a late older event never overwrites a newer status, and the number of
-    distinct valid events."""
+    distinct valid events. Each micro-batch merges into the state store and
+    appends only the claims it changed."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/claim_status")
-    payloads, status = _claim_stores(spark, root)
-    decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
-    _run(decoded, root, lambda b, i: _claim_status_merge(payloads, status, b, i))
-    return status.read().drop("status_offset")
+    changes = ChangeLog(spark, f"{root}/status", CLAIM_CHANGE_SCHEMA)
+    _run(claim_changes(spark, data_dir, files_per_batch), root, lambda b, i: changes.append(i, b), mode="update")
+    return changes.current(["claim_id"]).select(*CLAIM_STATUS_COLUMNS)
 
 
 def stream_claims_by_customer(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running per-customer claim counts, open claims and the total amount of
-    each claim's current event, updated per micro-batch."""
+    each claim's current event. Each micro-batch turns its claim status
+    changes into per-customer deltas (the new status added, the replaced one
+    taken away) and appends them; totals are the sums of the deltas."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/claims_by_customer")
-    payloads, status = _claim_stores(spark, root)
-    totals = VersionedTable(
-        spark, f"{root}/totals", "customer_id string, claims bigint, open_claims bigint, latest_amount_total double"
+    amount_type = "decimal(38,9)"
+    deltas = AppendTable(
+        spark, f"{root}/deltas", f"customer_id string, claims bigint, open_claims bigint, amount {amount_type}"
     )
-    decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _claim_status_merge(payloads, status, batch, batch_id)
-        if totals.has(batch_id):
-            return
-        current = status.log.committed()
-        version = status.spark.read.schema(status.schema).parquet(current[max(b for b in current if b <= batch_id)])
-        totals.commit(
-            batch_id,
-            version.groupBy("customer_id").agg(
-                F.count(F.lit(1)).alias("claims"),
-                F.count_if(F.col("claim_status").isin(*OPEN_STATUSES)).alias("open_claims"),
-                F.sum("claim_amount").alias("latest_amount_total"),
-            ),
+        is_open = F.coalesce(F.col("claim_status").isin(*OPEN_STATUSES), F.lit(False)).cast("bigint")
+        was_open = F.coalesce(F.col("prev_claim_status").isin(*OPEN_STATUSES), F.lit(False)).cast("bigint")
+        added = batch.select(
+            "customer_id", F.lit(1).cast("bigint").alias("claims"), is_open.alias("open_claims"),
+            F.col("claim_amount").cast(amount_type).alias("amount"),
+        )
+        removed = batch.where(F.col("had_status")).select(
+            F.col("prev_customer_id").alias("customer_id"), F.lit(-1).cast("bigint").alias("claims"),
+            (-was_open).alias("open_claims"), (-F.col("prev_claim_amount").cast(amount_type)).alias("amount"),
+        )
+        per_customer = added.unionByName(removed).groupBy("customer_id").agg(
+            F.sum("claims").alias("claims"), F.sum("open_claims").alias("open_claims"),
+            F.sum("amount").cast(amount_type).alias("amount"),
         )
+        deltas.append(batch_id, per_customer)
 
-    _run(decoded, root, each)
-    return totals.read()
+    _run(claim_changes(spark, data_dir, files_per_batch), root, each, mode="update")
+    totals = deltas.read().groupBy("customer_id").agg(
+        F.sum("claims").alias("claims"), F.sum("open_claims").alias("open_claims"), F.sum("amount").alias("amount")
+    )
+    return totals.where(F.col("claims") > 0).select(
+        "customer_id", F.col("claims").cast("bigint").alias("claims"),
+        F.col("open_claims").cast("bigint").alias("open_claims"),
+        F.col("amount").cast("double").alias("latest_amount_total"),
+    )
 
 
 def push_risk_updates(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Apply pushed risk rows per micro-batch: append them to the risk history
-    and upsert the online snapshot (newest row per customer by event time,
-    then creation time), idempotently per batch id."""
+    """Apply pushed risk rows per micro-batch: append every pushed row to the
+    risk history once per batch id, and keep the online snapshot (newest row
+    per customer by event time, then creation time, null lowest; an older row
+    arriving later never wins) in Spark's state store, appending each batch's
+    changed customers to the snapshot's change log."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/risk_push")
     schema = TABLE_DDL["customer_risk_metrics"]
+    columns = spark.createDataFrame([], schema).columns
     history = AppendTable(spark, f"{root}/history", schema)
-    snapshot = VersionedTable(spark, f"{root}/snapshot", schema)
+    changes = ChangeLog(spark, f"{root}/snapshot", schema)
     pushed = stream_table(spark, data_dir, "customer_risk_metrics", files_per_batch)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch_id, batch)
-        if snapshot.has(batch_id):
-            return
-        merged = latest_per_key(snapshot.latest_before(batch_id).unionByName(batch), "customer_id")
-        snapshot.commit(batch_id, merged.select(*batch.columns))
-
-    _run(pushed, root, each)
-    return snapshot.read()
+    _run(pushed, f"{root}/history_query", lambda b, i: history.append(i, b))
+    rest = [c for c in columns if c not in ("customer_id", "event_timestamp", "created_at")]
+    newest = pushed.groupBy("customer_id").agg(
+        F.max(F.struct("event_timestamp", "created_at", *rest)).alias("_row")
+    ).select("customer_id", *[F.col("_row")[c].alias(c) for c in columns if c != "customer_id"])
+    _run(newest, f"{root}/snapshot_query", lambda b, i: changes.append(i, b), mode="update")
+    return changes.current(["customer_id"])
 
 
 def push_transaction_updates(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Apply pushed transactions per micro-batch: append them to history once
-    per batch id and keep each customer's latest transaction and count of
-    distinct transactions current."""
+    per batch id, and keep each customer's latest transaction (greatest event
+    time, then id) and count of distinct transactions in Spark's state store,
+    appending each batch's changed customers to the snapshot's change log."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/transaction_push")
+    schema = "customer_id string, transaction_id string, amount decimal(15,2), event_timestamp timestamp, transactions_pushed bigint"
     history = AppendTable(spark, f"{root}/history", TABLE_DDL["transactions"])
-    snapshot = VersionedTable(
-        spark, f"{root}/snapshot",
-        "customer_id string, transaction_id string, amount decimal(15,2), event_timestamp timestamp, transactions_pushed bigint",
-    )
+    changes = ChangeLog(spark, f"{root}/snapshot", schema)
     pushed = stream_table(spark, data_dir, "transactions", files_per_batch)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if snapshot.has(batch_id):
-            history.append(batch_id, batch)
-            return
-        seen = history.read_before(batch_id).select("transaction_id")
-        new = batch.dropDuplicates(["transaction_id"]).join(seen, "transaction_id", "left_anti")
-        latest = F.struct("event_timestamp", "transaction_id", "amount")
-        per_customer = new.groupBy("customer_id").agg(F.max(latest).alias("c"), F.count(F.lit(1)).alias("n"))
-        prev = snapshot.latest_before(batch_id).select(
-            "customer_id", F.struct("event_timestamp", "transaction_id", "amount").alias("p"), "transactions_pushed"
-        )
-        merged = prev.join(per_customer, "customer_id", "full")
-        best = F.greatest(F.col("p"), F.col("c"))
-        version = merged.select(
-            "customer_id", best["transaction_id"].alias("transaction_id"), best["amount"].alias("amount"),
-            best["event_timestamp"].alias("event_timestamp"),
-            (F.coalesce(F.col("transactions_pushed"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias(
-                "transactions_pushed"
-            ),
+    _run(pushed, f"{root}/history_query", lambda b, i: history.append(i, b))
+    latest = (
+        pushed.dropDuplicates(["transaction_id"])
+        .groupBy("customer_id")
+        .agg(F.max(F.struct("event_timestamp", "transaction_id", "amount")).alias("c"), F.count(F.lit(1)).alias("n"))
+        .select(
+            "customer_id", F.col("c.transaction_id").alias("transaction_id"), F.col("c.amount").alias("amount"),
+            F.col("c.event_timestamp").alias("event_timestamp"), F.col("n").alias("transactions_pushed"),
         )
-        history.append(batch_id, batch)
-        snapshot.commit(batch_id, version)
-
-    _run(pushed, root, each)
-    return snapshot.read()
+    )
+    _run(latest, f"{root}/snapshot_query", lambda b, i: changes.append(i, b), mode="update")
+    return changes.current(["customer_id"])
 
 
 def stream_transaction_windows(
@@ -292,7 +310,7 @@ def stream_latency_by_service(
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/latency")
     schema = "feature_service string, window_start timestamp, requests bigint, successes bigint, mean_latency_ms double"
-    table = VersionedTable(spark, f"{root}/table", schema)
+    changes = ChangeLog(spark, f"{root}/table", schema)
     log = stream_table(spark, data_dir, "feature_request_log", files_per_batch)
     ok = F.coalesce(F.col("success"), F.lit(False)) & F.col("latency_ms").isNotNull()
     agg = log.groupBy("feature_service", F.window("request_timestamp", "5 minutes").alias("w")).agg(
@@ -300,16 +318,8 @@ def stream_latency_by_service(
         F.count_if(ok).alias("successes"),
         F.avg(F.when(ok, F.col("latency_ms"))).alias("mean_latency_ms"),
     ).select("feature_service", F.col("w.start").alias("window_start"), "requests", "successes", "mean_latency_ms")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        keys = ["feature_service", "window_start"]
-        kept = table.latest_before(batch_id).join(batch.select(*keys), keys, "left_anti")
-        table.commit(batch_id, kept.unionByName(batch))
-
-    _run(agg, root, each, mode="update")
-    return table.read()
+    _run(agg, root, lambda b, i: changes.append(i, b), mode="update")
+    return changes.current(["feature_service", "window_start"])
 
 
 def stream_trailing_transaction_totals(

@@ -7,8 +7,8 @@ folder; readers only follow logged folders. No folder is ever overwritten or
 deleted.
 
 * :class:`AppendTable` holds append-only data (histories, quarantines).
-* :class:`VersionedTable` holds a keyed table rewritten per batch; readers
-  see the newest committed version.
+* :class:`ChangeLog` holds the changed rows of a keyed table whose current
+  rows live in Spark's state store; readers take each key's latest change.
 """
 
 from __future__ import annotations
@@ -64,6 +64,7 @@ class AppendTable:
         self.log = _CommitLog(spark, root)
         self.spark = spark
         self.schema = schema
+        self.columns = spark.createDataFrame([], schema).columns
 
     def has(self, batch_id: int) -> bool:
         return batch_id in self.log.committed()
@@ -87,30 +88,25 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.log = _CommitLog(spark, root)
-        self.spark = spark
-        self.schema = schema
+class ChangeLog:
+    """Changed rows of a keyed table, appended per micro-batch.
 
-    def has(self, batch_id: int) -> bool:
-        return batch_id in self.log.committed()
+    A stateful streaming aggregation keeps the current row of every key in
+    Spark's state store and emits, per micro-batch, only the keys it touched;
+    each batch's output is appended here with its batch id. The current table
+    is the row of each key from its latest batch, so a micro-batch costs what
+    it changes, not the size of the table.
+    """
 
-    def latest_before(self, batch_id: int) -> DataFrame:
-        """The newest version committed by an earlier batch (empty if none)."""
-        earlier = {b: p for b, p in self.log.committed().items() if b < batch_id}
-        if not earlier:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(earlier[max(earlier)])
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.table = AppendTable(spark, root, f"{schema}, _batch bigint")
+        self.columns = spark.createDataFrame([], schema).columns
 
-    def commit(self, batch_id: int, df: DataFrame) -> bool:
-        if self.has(batch_id):
-            return False
-        self.log.write(batch_id, df)
-        return True
+    def append(self, batch_id: int, changes: DataFrame) -> bool:
+        return self.table.append(batch_id, changes.withColumn("_batch", F.lit(batch_id).cast("bigint")))
 
-    def read(self) -> DataFrame:
-        committed = self.log.committed()
-        if not committed:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(committed[max(committed)])
+    def current(self, keys: list[str]) -> DataFrame:
+        rows = self.table.read()
+        rest = [c for c in self.columns if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_batch").alias("_row"))
+        return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*self.columns)
