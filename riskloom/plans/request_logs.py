@@ -301,3 +301,11 @@ def p99_pivot(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] =
         .agg(F.first("p99_ms"))
         .withColumnsRenamed({str(b): f"p99_batch_{b}" for b in batch_sizes})
     )
+
+
+def latency_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and service: requests, successes, and the count, mean,
+    interpolated median, minimum, maximum and sample deviation (0 for one
+    value) of successful latency, all 0 without successes."""
+    s = latency_summary(_log(spark, data_dir), ["run_id", "feature_service"], {}, median=True)
+    return s.select("run_id", "feature_service", "requests", "successes", "mean_ms", "median_ms", "min_ms", "max_ms", "stdev_ms")

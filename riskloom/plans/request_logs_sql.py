@@ -113,3 +113,11 @@ SELECT feature_service, concurrency,
   max(p99) FILTER (WHERE batch_size = 10) AS p99_batch_10, max(p99) FILTER (WHERE batch_size = 25) AS p99_batch_25,
   max(p99) FILTER (WHERE batch_size = 50) AS p99_batch_50
 FROM s GROUP BY ALL"""
+
+LATENCY_SUMMARY_SQL = f"""SELECT run_id, feature_service, count(*) AS requests, count(*) FILTER (WHERE {_OK}) AS successes,
+  coalesce(avg(latency_ms) FILTER (WHERE {_OK}), 0.0) AS mean_ms,
+  coalesce(median(latency_ms) FILTER (WHERE {_OK}), 0.0) AS median_ms,
+  coalesce(min(latency_ms) FILTER (WHERE {_OK}), 0.0) AS min_ms,
+  coalesce(max(latency_ms) FILTER (WHERE {_OK}), 0.0) AS max_ms,
+  coalesce(stddev_samp(latency_ms) FILTER (WHERE {_OK}), 0.0) AS stdev_ms
+FROM feature_request_log GROUP BY ALL"""

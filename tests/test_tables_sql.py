@@ -34,6 +34,7 @@ CASES = [
     (request_logs, "scaling_fit", request_logs_sql.SCALING_FIT_SQL),
     (request_logs, "batch_efficiency", request_logs_sql.BATCH_EFFICIENCY_SQL),
     (request_logs, "p99_pivot", request_logs_sql.P99_PIVOT_SQL),
+    (request_logs, "latency_summary_report", request_logs_sql.LATENCY_SUMMARY_SQL),
 ]
 
 
