@@ -238,19 +238,21 @@ def scaling_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("name").alias("feature_service"), F.col("features").cast("double").alias("x")
     )
     points = means.join(profiles, "feature_service").select("x", F.col("mean_ms").alias("y"))
-    per_x = points.groupBy("x").agg(F.avg("y").alias("ybar"), F.count(F.lit(1)).alias("k"))
-    ends = per_x.agg(
-        F.sum("k").alias("n_points"),
+    # Each point carries the mean y of the points at its x; one aggregation
+    # then gives the line and both end points.
+    with_mean = points.withColumn("ybar", F.avg("y").over(Window.partitionBy("x")))
+    fit = with_mean.agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
         F.max_by("ybar", "x").alias("_ymax"),
         F.min_by("ybar", "x").alias("_ymin"),
         F.max("x").alias("_xmax"),
         F.min("x").alias("_xmin"),
     )
-    fit = points.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"))
     endpoint = F.try_divide(F.col("_ymax") - F.col("_ymin"), F.col("_xmax") - F.col("_xmin"))
-    both = ends.join(fit, how="left")
-    return both.select(
-        F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"),
+    return fit.select(
+        F.col("n_points").cast("bigint").alias("n_points"),
         "slope", "intercept",
         F.when(F.col("_xmax") > F.col("_xmin"), endpoint).alias("endpoint_slope"),
     )

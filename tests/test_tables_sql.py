@@ -63,3 +63,29 @@ def test_claims_aggregation_table_agrees_with_parts(spark, odd):
             assert row["fraud_claims_count"] <= mix[c]["fraud_claims_count"]
         else:
             assert row["total_claims_lifetime"] == 0 and row["days_since_last_claim"] == 9999
+
+
+def test_scaling_fit_worked_example(spark, tmp_path):
+    import datetime as dt
+
+    # A made-up request log: three lookup-only services with known mean latency,
+    # a failed request that must be ignored, and a service with a transform.
+    t = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, (svc, ms) in enumerate([("s3", 56.8), ("s12", 63.9), ("s40", 66.9), ("s40", None), ("p", 99.0)]):
+        rows.append((f"L{i}", "run1", svc, "python", "CUST00000001", t, 1, 1, "a,b", ms, None, ms is not None, None))
+    log = spark.createDataFrame(
+        rows,
+        "log_id string, run_id string, feature_service string, variant string, entity_key string, request_timestamp timestamp, "
+        "batch_size int, concurrency int, features_requested string, latency_ms double, response_time_ms int, success boolean, error string",
+    )
+    profiles = spark.createDataFrame(
+        [("s3", 3, 1, 0, "none", 10), ("s12", 12, 3, 0, "none", 30), ("s40", 40, 3, 0, "none", 75), ("p", 3, 1, 1, "light", 50)],
+        "name string, features int, feature_views int, odfvs int, odfv_complexity string, target_p99_ms int",
+    )
+    log.write.parquet(str(tmp_path / "feature_request_log.parquet"))
+    profiles.write.parquet(str(tmp_path / "service_profiles.parquet"))
+    got = request_logs.scaling_fit(spark, str(tmp_path)).collect()[0]
+    assert got["n_points"] == 3
+    assert round(got["slope"], 5) == 0.23348 and round(got["intercept"], 5) == 58.25282
+    assert round(got["endpoint_slope"], 5) == 0.27297
