@@ -1,77 +1,26 @@
-"""Per-key ordering features that stay balanced when one key is hot.
-
-A window partitioned by customer puts all of a customer's rows in one task.
-When one customer holds a large share of the rows, that task holds the same
-share of the table. These operators split each key's rows into time buckets
-and carry what crosses a bucket boundary through a small per-bucket summary
-(one row per key and bucket), so no task ever sorts more than one bucket of
-one key.
-"""
+"""Per-key ordering features that stay balanced when one key is hot:
+counts of earlier rows and each row's predecessor, from running totals over
+range-partitioned rows (see :mod:`riskloom.operators.prefix`)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DAY_SECONDS = 86_400
-
-
-def time_bucket(ts: Column, seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
+from riskloom.operators.prefix import running_totals
 
 
-def count_earlier(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    out: str = "earlier_count",
-    bucket_seconds: int = DAY_SECONDS,
-) -> DataFrame:
+def count_earlier(df: DataFrame, key: str, ts: str, row_id: str, out: str = "earlier_count") -> DataFrame:
     """Add ``out``: the number of rows of the same key with a strictly
-    earlier ``ts``.
+    earlier ``ts`` (at or before one microsecond earlier). ``row_id`` must be
+    unique."""
+    totals = running_totals(df, row_id, key, ts, {"before": -1})
+    return df.join(totals.select(row_id, F.col("n_before").cast("bigint").alias(out)), row_id)
 
-    Rows before the row's own bucket are counted from a per-bucket summary
-    (a running total over the key's buckets); rows inside the bucket by a
-    rank within that bucket alone.
-    """
-    b = "_bucket"
-    with_b = df.withColumn(b, time_bucket(F.col(ts), bucket_seconds))
-    per_bucket = with_b.groupBy(key, b).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(key, b, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"))
-    in_bucket = Window.partitionBy(key, b).orderBy(F.col(ts))
-    ranked = with_b.withColumn("_rank", F.rank().over(in_bucket))
-    return (
-        ranked.join(before, [key, b])
-        .withColumn(out, (F.col("_before") + F.col("_rank") - 1).cast("bigint"))
-        .drop(b, "_rank", "_before")
-    )
 
-
-def previous_in_order(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    tiebreak: str,
-    out_ts: str = "previous_ts",
-    bucket_seconds: int = DAY_SECONDS,
-) -> DataFrame:
+def previous_in_order(df: DataFrame, key: str, ts: str, row_id: str, out_ts: str = "previous_ts") -> DataFrame:
     """Add ``out_ts``: the ``ts`` of the row just before this one when the
-    key's rows are ordered by ``(ts, tiebreak)``; null for the key's first row.
-
-    Inside a bucket this is a ``lag``; for a bucket's first row it is the
-    latest ``ts`` of any earlier bucket of the key, taken from a per-bucket
-    summary.
-    """
-    b = "_bucket"
-    with_b = df.withColumn(b, time_bucket(F.col(ts), bucket_seconds))
-    per_bucket = with_b.groupBy(key, b).agg(F.max(ts).alias("_last"))
-    running = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, b, F.max("_last").over(running).alias("_carry"))
-    in_bucket = Window.partitionBy(key, b).orderBy(F.col(ts), F.col(tiebreak))
-    lagged = with_b.withColumn("_lag", F.lag(ts).over(in_bucket))
-    return (
-        lagged.join(carried, [key, b])
-        .withColumn(out_ts, F.coalesce(F.col("_lag"), F.col("_carry")))
-        .drop(b, "_lag", "_carry")
-    )
+    key's rows are ordered by ``(ts, row_id)``; null for the key's first row.
+    ``row_id`` must be unique."""
+    totals = running_totals(df, row_id, key, ts, {}, previous=True)
+    return df.join(totals.select(row_id, F.col("prev_ts").alias(out_ts)), row_id)

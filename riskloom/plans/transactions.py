@@ -7,15 +7,15 @@ copies and count once everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.claims import count_where
-from riskloom.operators.ordering import DAY_SECONDS
-from riskloom.operators.windows import MICROS, bucket_window, micros, own_rows, with_halo
+from riskloom.operators.prefix import running_totals
 from riskloom.session import use_utc
 from riskloom.sources.tables import read_table
 
+MICROS = 1_000_000
 HOUR = 3600 * MICROS
 DAY = 24 * HOUR
 
@@ -27,51 +27,41 @@ def _transactions(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 def trailing_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction: the customer's 24-hour trailing amount sum and mean and
-    one-hour trailing count, over ``(t - w, t]``."""
-    tx = _transactions(spark, data_dir, "transaction_id", "customer_id", "event_timestamp", "amount")
-    rows = with_halo(tx, "customer_id", "event_timestamp", DAY_SECONDS, unique="transaction_id")
-    order = micros("event_timestamp")
-    day = bucket_window("customer_id", order).rangeBetween(-(DAY - 1), 0)
-    hour = bucket_window("customer_id", order).rangeBetween(-(HOUR - 1), 0)
-    out = rows.select(
-        "transaction_id", "customer_id", "event_timestamp", "_context", "_bucket",
-        F.sum("amount").over(day).alias("amount_sum_24h"),
-        F.avg(F.col("amount").cast("double")).over(day).alias("amount_mean_24h"),
-        F.count(F.lit(1)).over(hour).alias("txn_count_1h"),
+    one-hour trailing count, over ``(t - w, t]``: running totals at ``t``
+    minus running totals at ``t - w``."""
+    tx = _transactions(spark, data_dir, "transaction_id", "customer_id", "event_timestamp", "amount").dropDuplicates(
+        ["transaction_id"]
+    )
+    t = running_totals(tx, "transaction_id", "customer_id", "event_timestamp", {"day": -DAY, "hour": -HOUR}, sums=("amount",))
+    n_amounts = F.col("cnt_at_amount") - F.coalesce(F.col("cnt_day_amount"), F.lit(0))
+    amount_sum = F.when(
+        n_amounts > 0, F.coalesce(F.col("sum_at_amount"), F.lit(0)) - F.coalesce(F.col("sum_day_amount"), F.lit(0))
+    ).cast("decimal(25,2)")
+    return t.select(
+        "transaction_id", "customer_id", "event_timestamp",
+        amount_sum.alias("amount_sum_24h"),
+        (amount_sum.cast("double") / n_amounts).alias("amount_mean_24h"),
+        (F.col("n_at") - F.col("n_hour")).cast("bigint").alias("txn_count_1h"),
     )
-    return own_rows(out)
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction: first-transaction flag, whole minutes since the previous
-    one (order by time, then id), and counts in ``[t - 1h, t)`` and ``[t - 24h, t)``."""
-    tx = _transactions(spark, data_dir, "transaction_id", "customer_id", "event_timestamp")
-    rows = with_halo(tx, "customer_id", "event_timestamp", DAY_SECONDS, unique="transaction_id")
-    order = micros("event_timestamp")
-    hour = bucket_window("customer_id", order).rangeBetween(-HOUR, -1)
-    day = bucket_window("customer_id", order).rangeBetween(-DAY, -1)
-    seq = bucket_window("customer_id", F.col("event_timestamp")).orderBy("event_timestamp", "transaction_id")
-    windowed = rows.select(
-        "transaction_id", "customer_id", "event_timestamp", "_context", "_bucket",
-        F.lag("event_timestamp").over(seq).alias("_prev"),
-        F.count(F.lit(1)).over(hour).alias("txn_count_last_hour"),
-        F.count(F.lit(1)).over(day).alias("txn_count_last_24h"),
-    ).where(~F.col("_context"))
-    # A bucket whose previous bucket is empty takes its predecessor from the
-    # latest transaction of any earlier bucket.
-    per_bucket = rows.where(~F.col("_context")).groupBy("customer_id", "_bucket").agg(
-        F.max("event_timestamp").alias("_last")
+    one (order by time, then id), and counts in ``[t - 1h, t)`` and
+    ``[t - 24h, t)`` (running totals just before ``t`` minus just before
+    ``t - w``)."""
+    tx = _transactions(spark, data_dir, "transaction_id", "customer_id", "event_timestamp").dropDuplicates(["transaction_id"])
+    t = running_totals(
+        tx, "transaction_id", "customer_id", "event_timestamp",
+        {"before": -1, "hour": -(HOUR + 1), "day": -(DAY + 1)}, previous=True,
     )
-    running = Window.partitionBy("customer_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("customer_id", "_bucket", F.max("_last").over(running).alias("_carry"))
-    joined = windowed.join(carry, ["customer_id", "_bucket"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    minutes = F.floor((F.unix_micros(F.col("event_timestamp")) - F.unix_micros(prev)) / F.lit(60 * MICROS))
-    return joined.select(
+    minutes = F.floor((F.unix_micros(F.col("event_timestamp")) - F.unix_micros(F.col("prev_ts"))) / F.lit(60 * MICROS))
+    return t.select(
         "transaction_id", "customer_id", "event_timestamp",
-        prev.isNull().alias("is_first_transaction"),
+        F.col("prev_ts").isNull().alias("is_first_transaction"),
         minutes.cast("bigint").alias("minutes_since_last_txn"),
-        "txn_count_last_hour", "txn_count_last_24h",
+        (F.col("n_before") - F.col("n_hour")).cast("bigint").alias("txn_count_last_hour"),
+        (F.col("n_before") - F.col("n_day")).cast("bigint").alias("txn_count_last_24h"),
     )
 
 

@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if found:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(found.rstrip("/") + "/_rdd")
         return found.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         found = tempfile.mkdtemp(prefix="riskloom-")

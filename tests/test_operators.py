@@ -161,7 +161,7 @@ def test_count_earlier_and_previous(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["hot", "hot", "hot", "x", "y"]), T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 20)), f"id{i:04d}") for i in range(500)]
     df = spark.createDataFrame(rows, "k string, ts timestamp, id string")
-    earlier = {r["id"]: r["n"] for r in count_earlier(df, "k", "ts", out="n").collect()}
+    earlier = {r["id"]: r["n"] for r in count_earlier(df, "k", "ts", "id", out="n").collect()}
     prev = {r["id"]: r["p"] for r in previous_in_order(df, "k", "ts", "id", out_ts="p").collect()}
     for k, ts, i in rows:
         assert earlier[i] == sum(1 for k2, t2, _ in rows if k2 == k and t2 < ts)
@@ -223,3 +223,35 @@ def test_key_builders(spark):
         ("CUST00000139", "POL0000013900", "2026-06-30", 139, None),
         ("CUST00000007", "POL0000000712", "2026-02-28", None, None),
     ]
+
+
+def test_running_totals_match_brute_force_across_partitions(spark):
+    from decimal import Decimal
+
+    from riskloom.operators.prefix import running_totals
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        k = "hot" if rng.random() < 0.7 else rng.choice(["a", "b"])
+        t = T0 + dt.timedelta(minutes=rng.choice([0, 0, 5]) + 10 * rng.randint(0, 400))  # many tied times
+        amount = None if rng.random() < 0.15 else Decimal(rng.randint(-5000, 50000)) / 100
+        rows.append((f"id{i:04d}", k, t, amount))
+    df = spark.createDataFrame(rows, "id string, k string, ts timestamp, amount decimal(15,2)")
+    day = 24 * 3600 * 1_000_000
+    got = {
+        r["id"]: r
+        for r in running_totals(df, "id", "k", "ts", {"day": -day, "before": -1}, sums=("amount",), previous=True, partitions=16).collect()
+    }
+    for i, k, t, _ in rows:
+        mine = [(t2, i2, a2) for i2, k2, t2, a2 in rows if k2 == k]
+        upto = [a for t2, _, a in mine if t2 <= t]
+        upto_day = [a for t2, _, a in mine if t2 <= t - dt.timedelta(days=1)]
+        r = got[i]
+        assert r["n_at"] == len(upto) and r["n_day"] == len(upto_day)
+        assert r["n_before"] == sum(1 for t2, _, _ in mine if t2 < t)
+        vals = [a for a in upto if a is not None]
+        assert r["cnt_at_amount"] == len(vals) and r["sum_at_amount"] == (sum(vals) if vals else None)
+        before = [(t2, i2) for t2, i2, _ in mine if (t2, i2) < (t, i)]
+        want = max(before)[0] if before else None
+        assert (r["prev_ts"] is None and want is None) or r["prev_ts"].replace(tzinfo=None) == want.replace(tzinfo=None)
