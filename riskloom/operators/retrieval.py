@@ -17,6 +17,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import shared_dir
+
 
 def lookup(requests: DataFrame, snapshot: DataFrame, key: str = "customer_id") -> DataFrame:
     """Left-join ``snapshot`` (one row per key) to every request row."""
@@ -61,7 +63,7 @@ def point_in_time_join(
     ttl: timedelta | None,
     feature_ts: str = "event_timestamp",
     feature_created: str = "created_at",
-    bucket: timedelta = timedelta(days=1),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Attach, per entity row and per feature table, the newest feature row at
     or before the entity time and no older than ``ttl``.
@@ -72,16 +74,20 @@ def point_in_time_join(
     all its columns come from that one row, nulls included. No row gives
     nulls.
 
-    No range join is used. Entity and feature rows are unioned, cut into time
-    buckets ``bucket`` wide per key, sorted by time within each (key, bucket)
-    with feature rows before entity rows at the same instant, and the newest
-    feature row is carried forward as one struct. What an entity row needs
-    from before its bucket is a single row per table: the newest feature row
-    of any earlier bucket, found from a per-(key, bucket) summary (combined
-    map-side, so its shuffle is small) and joined back by (key, bucket). The
-    rows themselves are shuffled once; a key holding a large share of them is
-    spread over as many tasks as it has buckets, whatever the time-to-live.
+    No range join is used. Entity and feature rows are unioned and
+    range-partitioned by (key, time), which splits even one key's single day
+    across tasks. Within a partition the newest feature row is carried
+    forward to each entity row as one struct (feature rows sort before entity
+    rows at the same instant). A key that continues from earlier partitions
+    takes, where its partition has no newer row, the newest row of those
+    partitions; only a partition's first key can continue, so that carry
+    table has at most one row per partition and is broadcast with that bound.
+    The partitioned rows are checkpointed to the session's shared folder so
+    both uses agree on each row's partition.
     """
+    spark = entities.sparkSession
+    shared_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ent_cols = entities.columns
     n = len(features)
     ent_struct = F.struct(*[F.col(c) for c in ent_cols])
@@ -116,24 +122,26 @@ def point_in_time_join(
                 *slots(i, packs[i]),
             )
         )
-    width = int(bucket.total_seconds() * 1_000_000)
-    rows = unioned.withColumn("_b", F.floor(F.unix_micros(F.col("_t")) / F.lit(width)).cast("bigint"))
-    # Newest feature row of each table strictly before each bucket that has rows.
-    per_bucket = rows.groupBy("_k", "_b").agg(*[F.max(f"_f{i}").alias(f"_f{i}") for i in range(n)])
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_k", "_b", *[F.max(f"_f{i}").over(earlier).alias(f"_c{i}") for i in range(n)])
+    ranged = unioned.repartitionByRange(n_parts, "_k", "_t").withColumn("_pid", F.spark_partition_id()).checkpoint()
 
     w = (
-        Window.partitionBy("_k", "_b")
+        Window.partitionBy("_pid", "_k")
         .orderBy(F.col("_t"), F.col("_kind"), F.col("_c").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_bucket = rows.select(
-        "_k", "_b", "_entity", "_t", "_kind",
+    in_part = ranged.select(
+        "_pid", "_k", "_entity", "_t", "_kind",
         *[F.last(F.col(f"_f{i}"), ignorenulls=True).over(w).alias(f"_f{i}") for i in range(n)],
     ).where(F.col("_kind") == F.lit(n))
-    # Anything found inside the bucket is newer than anything carried in.
-    current = in_bucket.join(carried, ["_k", "_b"], "left")
+    # Newest feature row of each table in each (partition, key), then the
+    # newest over the key's earlier partitions.
+    per_part = ranged.groupBy("_pid", "_k").agg(*[F.max(f"_f{i}").alias(f"_f{i}") for i in range(n)])
+    earlier = Window.partitionBy("_k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select(
+        "_pid", "_k", F.min("_pid").over(Window.partitionBy("_k")).alias("_first"),
+        *[F.max(f"_f{i}").over(earlier).alias(f"_c{i}") for i in range(n)],
+    ).where(F.col("_pid") > F.col("_first")).drop("_first")
+    current = in_part.join(F.broadcast(carried), ["_pid", "_k"], "left")
 
     out = [F.col("_entity")[c].alias(c) for c in ent_cols]
     for i, (_, _, cols) in enumerate(features):

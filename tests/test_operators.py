@@ -140,8 +140,8 @@ def test_point_in_time_edges(spark):
     assert got == {"r1": 1, "r2": 2, "r3": None, "r4": 5, "r5": None, "r6": None}
 
 
-@pytest.mark.parametrize("bucket", [dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=10)])
-def test_point_in_time_matches_brute_force(spark, bucket):
+@pytest.mark.parametrize("partitions", [1, 4, 32])
+def test_point_in_time_matches_brute_force(spark, partitions):
     rng = random.Random(7)
     ttl = dt.timedelta(days=3)
     keys = ["hot"] * 6 + ["a", "b", "c"]
@@ -149,7 +149,7 @@ def test_point_in_time_matches_brute_force(spark, bucket):
     entities = [(f"r{i}", rng.choice(keys + ["zzz"]), T0 + dt.timedelta(hours=rng.randint(0, 24 * 32))) for i in range(300)]
     e = spark.createDataFrame(entities, "request_id string, customer_id string, request_timestamp timestamp")
     f = spark.createDataFrame(feats, "customer_id string, event_timestamp timestamp, created_at timestamp, v int")
-    joined = point_in_time_join(e, "customer_id", "request_timestamp", [("f", f, ["v"])], ttl, bucket=bucket)
+    joined = point_in_time_join(e, "customer_id", "request_timestamp", [("f", f, ["v"])], ttl, partitions=partitions)
     got = {r["request_id"]: r["v"] for r in joined.collect()}
     want = _pit_brute(entities, feats, ttl)
     # Rows tying on both times may be resolved either way; the data above has none
