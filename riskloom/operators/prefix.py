@@ -76,6 +76,61 @@ def running_totals(
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    return _totals(rows, row_id, key, ts, names, sums, previous, n_parts)
+
+
+def as_of_totals(
+    events: DataFrame,
+    probes: DataFrame,
+    probe_id: str,
+    key: str,
+    event_ts: str,
+    probe_ts: str,
+    offsets: dict[str, int],
+    sums: tuple[str, ...] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """For every row of ``probes``: over the ``events`` of the same key, the
+    count (``n_<name>``) and the sum and count of non-null values of each
+    ``sums`` column (``sum_<name>_<col>``, ``cnt_<name>_<col>``) at or before
+    the probe time plus each offset (``name -> microseconds``). Same balanced
+    plan as :func:`running_totals`; ``probe_id`` must be unique."""
+    spark = events.sparkSession
+    shared_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = list(offsets)
+    real = events.select(
+        F.lit(None).cast(probes.schema[probe_id].dataType).alias("_id"), F.col(key).alias("_k"),
+        F.unix_micros(F.col(event_ts)).alias("_x"), F.lit(0).alias("_kind"),
+        *[F.col(c).alias(f"_m{i}") for i, c in enumerate(sums)],
+    )
+    rows = real
+    for j, offset in enumerate(offsets.values(), start=1):
+        rows = rows.unionByName(
+            probes.select(
+                F.col(probe_id).alias("_id"), F.col(key).alias("_k"),
+                (F.unix_micros(F.col(probe_ts)) + F.lit(offset)).alias("_x"), F.lit(j).alias("_kind"),
+                *[F.lit(None).cast(real.schema[f"_m{i}"].dataType).alias(f"_m{i}") for i in range(len(sums))],
+            )
+        )
+    out = _totals(rows, probe_id, key, None, ["_events", *names], sums, False, n_parts)
+    return out.drop(*[c for c in out.columns if c.endswith("__events") or "__events_" in c or c == "n__events"])
+
+
+def _totals(
+    rows: DataFrame,
+    row_id: str,
+    key: str,
+    ts: str | None,
+    names: list[str],
+    sums: tuple[str, ...],
+    previous: bool,
+    n_parts: int,
+) -> DataFrame:
+    """Running totals over prepared rows: ``_id``, ``_k``, ``_x`` (microseconds),
+    ``_kind`` (0 for counted rows, ``j`` for the ``j``-th name's probes) and
+    measures ``_m<i>``."""
+    measures = list(sums)
     # The checkpoint fixes each row's partition: the two uses of these rows
     # below must see the same range bounds, which separate executions of the
     # range exchange would sample independently.
@@ -129,11 +184,11 @@ def running_totals(
         prev = F.coalesce(F.col("_lp"), F.col("_cl"))["_x"]
         totals.append(F.max(F.when(F.col("_kind") == 0, prev)).alias("_prev_x"))
     own = F.col("_kind") == 0
-    out = joined.groupBy("_id").agg(
-        F.max(F.when(own, F.col("_k"))).alias(key),
-        F.timestamp_micros(F.max(F.when(own, F.col("_x")))).alias(ts),
-        *totals,
-    ).withColumnRenamed("_id", row_id)
+    keep = []
+    if ts is not None:
+        keep = [F.max(F.when(own, F.col("_k"))).alias(key), F.timestamp_micros(F.max(F.when(own, F.col("_x")))).alias(ts)]
+    gathered = joined.where(F.col("_id").isNotNull()).groupBy("_id")
+    out = gathered.agg(*keep, *totals).withColumnRenamed("_id", row_id)
     if previous:
         out = out.withColumn("prev_ts", F.timestamp_micros(F.col("_prev_x"))).drop("_prev_x")
     return out

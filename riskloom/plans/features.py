@@ -12,6 +12,7 @@ from riskloom.functions import tiers
 from riskloom.functions.keys import customer_key_well_formed, customer_number
 from riskloom.functions.rating import price
 from riskloom.operators.latest import latest_per_key
+from riskloom.operators.prefix import as_of_totals
 from riskloom.operators.latest import fresh
 from riskloom.operators.retrieval import lookup, lookup_with_default as lookup_default
 from riskloom.operators.retrieval import point_in_time_join
@@ -219,3 +220,30 @@ def request_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         customer_number(key).alias("customer_number"),
         "request_count",
     )
+
+
+YEAR_MICROS = 365 * 24 * 3600 * 1_000_000
+
+
+def request_claims_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote request with its customer's claim history as known at the
+    request time: claims and requested total up to the request, and over the
+    365 days before it. Later claims never count, so the columns can feed a
+    training set."""
+    use_utc(spark)
+    requests = read_table(spark, data_dir, "quote_requests").select("request_id", "customer_id", "request_timestamp")
+    claims = read_table(spark, data_dir, "claims_history").select("customer_id", "event_timestamp", "claim_amount_requested")
+    t = as_of_totals(
+        claims, requests, "request_id", "customer_id", "event_timestamp", "request_timestamp",
+        {"now": 0, "year_ago": -YEAR_MICROS}, sums=("claim_amount_requested",),
+    )
+    zero = F.lit(0).cast("decimal(25,2)")
+    now_sum = F.coalesce(F.col("sum_now_claim_amount_requested"), zero)
+    old_sum = F.coalesce(F.col("sum_year_ago_claim_amount_requested"), zero)
+    return requests.join(t, "request_id").select(
+        "request_id", "customer_id", "request_timestamp",
+        F.col("n_now").cast("bigint").alias("claims_to_date"),
+        now_sum.cast("decimal(25,2)").alias("requested_to_date"),
+        (F.col("n_now") - F.col("n_year_ago")).cast("bigint").alias("claims_last_365d"),
+        (now_sum - old_sum).cast("decimal(25,2)").alias("requested_last_365d"),
+    )

@@ -253,3 +253,13 @@ REQUEST_KEY_CHECK_SQL = """SELECT customer_id, regexp_full_match(customer_id, 'C
   CASE WHEN regexp_full_match(customer_id, 'CUST[0-9]{8}') THEN CAST(substr(customer_id, 5, 8) AS BIGINT) END AS customer_number,
   count(*) AS request_count
 FROM quote_requests GROUP BY customer_id"""
+
+REQUEST_CLAIMS_FEATURES_SQL = """SELECT q.request_id, q.customer_id, q.request_timestamp,
+  count(c.customer_id) AS claims_to_date,
+  CAST(coalesce(sum(c.claim_amount_requested), 0) AS DECIMAL(25,2)) AS requested_to_date,
+  count(c.customer_id) FILTER (WHERE c.event_timestamp > q.request_timestamp - INTERVAL 365 DAY) AS claims_last_365d,
+  CAST(coalesce(sum(c.claim_amount_requested) FILTER (WHERE c.event_timestamp > q.request_timestamp - INTERVAL 365 DAY), 0)
+    AS DECIMAL(25,2)) AS requested_last_365d
+FROM quote_requests q LEFT JOIN claims_history c
+  ON c.customer_id = q.customer_id AND c.event_timestamp <= q.request_timestamp
+GROUP BY ALL"""

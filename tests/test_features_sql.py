@@ -28,6 +28,7 @@ CASES = [
     ("build_training_set", features_sql.BUILD_TRAINING_SET_SQL),
     ("validate_requests", features_sql.VALIDATE_REQUESTS_SQL),
     ("request_key_check", features_sql.REQUEST_KEY_CHECK_SQL),
+    ("request_claims_features", features_sql.REQUEST_CLAIMS_FEATURES_SQL),
 ]
 
 
