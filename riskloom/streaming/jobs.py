@@ -45,55 +45,47 @@ def ingest_transaction_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse and check transaction messages, quarantine invalid ones with
-    their offset and raw text, keep each transaction once (its lowest-offset
-    valid message) and append new transactions to the history."""
+    their offset and raw text, and keep each transaction once, with the
+    payload of its lowest-offset valid message.
+
+    Two queries share the topic: a stateless one appends invalid messages to
+    the quarantine; a stateful one keeps, per transaction id in Spark's state
+    store, the lowest-offset valid payload and appends each micro-batch's
+    touched ids to the history's change log. The history is each id's latest
+    entry, so a micro-batch costs what it brings, not the size of the history.
+    """
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/transactions")
-    history = AppendTable(spark, f"{root}/history", TRANSACTION_EVENT_SCHEMA)
+    history = ChangeLog(spark, f"{root}/history", TRANSACTION_EVENT_SCHEMA)
     quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
     decoded = decode(stream_table(spark, data_dir, "transaction_events", files_per_batch), TRANSACTION_PAYLOAD)
+    _run(decoded, f"{root}/quarantine_query", lambda b, i: quarantine.append(i, quarantine_rows(b)))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch_id, quarantine_rows(batch))
-        if history.has(batch_id):
-            return
-        valid = batch.where(F.col("_valid")).select(*payload_columns(TRANSACTION_PAYLOAD), "msg_offset")
-        first = valid.groupBy("transaction_id").agg(
-            F.min_by(F.struct(*[c for c in valid.columns if c not in ("transaction_id", "msg_offset")]), "msg_offset").alias("m")
-        ).select("transaction_id", "m.*")
-        # Only this batch's ids are looked up in the history, so the history
-        # is scanned without a shuffle and the batch side can be broadcast.
-        seen = history.read_before(batch_id).select("transaction_id").join(
-            first.select("transaction_id"), "transaction_id", "left_semi"
-        )
-        history.append(batch_id, first.join(seen, "transaction_id", "left_anti").select(*history.columns))
-
-    _run(decoded, root, each)
-    return history.read()
+    valid = decoded.where(F.col("_valid")).select(*payload_columns(TRANSACTION_PAYLOAD), "msg_offset")
+    rest = [c for c in history.columns if c != "transaction_id"]
+    first = valid.groupBy("transaction_id").agg(F.min_by(F.struct(*rest), "msg_offset").alias("_p")).select(
+        "transaction_id", *[F.col("_p")[c].alias(c) for c in rest]
+    )
+    _run(first, f"{root}/history_query", lambda b, i: history.append(i, b), mode="update")
+    return history.current(["transaction_id"])
 
 
 def ingest_claim_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse and check claim-event messages, quarantine invalid ones, and
-    append each distinct valid event once under the batch table's names."""
+    append each distinct valid event once under the batch table's names.
+    Re-sent copies are dropped by a streaming de-duplication on the whole
+    payload, whose seen payloads live in Spark's state store."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/claims")
     history = AppendTable(spark, f"{root}/history", CLAIM_EVENT_SCHEMA)
     quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
     decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
-    cols = history.columns
+    _run(decoded, f"{root}/quarantine_query", lambda b, i: quarantine.append(i, quarantine_rows(b)))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch_id, quarantine_rows(batch))
-        if history.has(batch_id):
-            return
-        events = batch.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD, CLAIM_RENAMES)).distinct()
-        seen = history.read_before(batch_id).join(events.select("claim_id"), "claim_id", "left_semi")
-        new = events.join(seen, cols, "left_anti")
-        history.append(batch_id, new)
-
-    _run(decoded, root, each)
+    events = decoded.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD, CLAIM_RENAMES)).dropDuplicates()
+    _run(events, f"{root}/history_query", lambda b, i: history.append(i, b))
     return history.read()
 
 

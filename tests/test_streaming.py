@@ -115,3 +115,21 @@ def test_trailing_totals_from_tiles(spark, odd):
                 start = hour - dt.timedelta(hours=k)
                 if start + dt.timedelta(hours=24) <= max_t - dt.timedelta(minutes=5):
                     assert (c, start) in emitted
+
+
+@pytest.mark.parametrize("name,table", [("ingest_transaction_stream", "transaction_events"), ("ingest_claim_stream", "claim_events")])
+def test_quarantine_holds_exactly_the_invalid_messages(spark, odd, name, table):
+    from riskloom.streaming.store import AppendTable
+
+    root = f"{shared_dir(spark)}/quarantine-{name}-{uuid.uuid4().hex[:6]}"
+    getattr(jobs, name)(spark, odd, root=root)
+    bad = AppendTable(spark, f"{root}/quarantine", jobs.QUARANTINE_SCHEMA).read()
+    got = {(r["msg_offset"], r["msg_partition"], r["msg_value"]) for r in bad.collect()}
+    assert bad.where("reason IS NULL").count() == 0
+    decoded_sql = jobs_sql.INGEST_TRANSACTION_STREAM_SQL if table == "transaction_events" else jobs_sql.INGEST_CLAIM_STREAM_SQL
+    cte = decoded_sql.split("\nSELECT")[0]
+    con = duck(odd)
+    valid = {r[0] for r in con.execute(f"{cte} SELECT msg_offset FROM ok").fetchall()}
+    everything = con.execute(f"SELECT msg_offset, msg_partition, msg_value FROM {table}").fetchall()
+    want = {r for r in everything if r[0] not in valid}
+    assert got == want
