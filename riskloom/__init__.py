@@ -18,3 +18,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (the per-claim state
+# function, on-demand transforms) are shipped by value, so executors need not
+# have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
