@@ -92,3 +92,13 @@ def test_incremental_equals_full(spark, rows, ends):
     last = base + timedelta(days=ends[-1])
     full = latest_per_key(between_times(history, base + timedelta(days=ends[0]) - ttl, last))
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(full.select(*history.columns)), key=repr)
+
+
+def test_snapshot_records_its_range(spark, odd):
+    root = _root(spark)
+    materialize.materialize_customer_snapshot(spark, odd, root=root)
+    runs = SnapshotStore(spark, root).runs().collect()
+    assert len(runs) == 1
+    assert runs[0]["end"].replace(tzinfo=None) == datetime(2026, 7, 1)
+    assert runs[0]["start"].replace(tzinfo=None) == datetime(2026, 6, 1)
+    assert spark.read.parquet(runs[0]["path"]).count() > 0

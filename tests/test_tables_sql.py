@@ -89,3 +89,18 @@ def test_scaling_fit_worked_example(spark, tmp_path):
     assert got["n_points"] == 3
     assert round(got["slope"], 5) == 0.23348 and round(got["intercept"], 5) == 58.25282
     assert round(got["endpoint_slope"], 5) == 0.27297
+
+
+def test_benchmark_report_json_nests_scenarios_per_run(spark, odd, tmp_path):
+    summary = request_logs.benchmark_summary(spark, odd)
+    target = str(tmp_path / "report")
+    request_logs.write_benchmark_report(summary, target)
+    report = spark.read.json(target)
+    per_run = {r["run_id"]: r["n"] for r in summary.groupBy("run_id").count().withColumnRenamed("count", "n").collect()}
+    got = {r["run_id"]: r for r in report.collect()}
+    assert set(got) == set(per_run)
+    for run, row in got.items():
+        assert len(row["scenarios"]) == per_run[run]
+        first = row["scenarios"][0]
+        assert {"feature_service", "variant", "batch_size", "concurrency", "metrics"} <= set(first.asDict())
+        assert "p99_ms" in first["metrics"].asDict()
