@@ -54,14 +54,15 @@ def latency_summary(log: DataFrame, keys: list[str], percentiles: dict[str, floa
     stats = order_statistics(ok, keys, "latency_ms", targets).drop("_n")
     out = basic.join(stats, keys, "left")
     zero = F.lit(0.0)
+    none = F.col("successes") == 0
     cols = [*keys, "requests", "successes"]
-    for c in ("mean_ms", "min_ms", "max_ms"):
-        out = out.withColumn(c, F.coalesce(F.col(c), zero))
+    # Statistics of a group without successes are 0; otherwise they are left
+    # as computed, so a missing value would show as null rather than 0.
+    for c in ("mean_ms", "min_ms", "max_ms", *percentiles):
+        out = out.withColumn(c, F.when(none, zero).otherwise(F.col(c)))
     out = out.withColumn("stdev_ms", F.coalesce(F.col("stdev_ms"), zero))
-    for name in percentiles:
-        out = out.withColumn(name, F.coalesce(F.col(name), zero))
     if median:
-        out = out.withColumn("median_ms", F.coalesce((F.col("_mid_lo") + F.col("_mid_hi")) / F.lit(2.0), zero))
+        out = out.withColumn("median_ms", F.when(none, zero).otherwise((F.col("_mid_lo") + F.col("_mid_hi")) / F.lit(2.0)))
     return out.select(*cols, *[c for c in out.columns if c not in cols and not c.startswith("_")])
 
 
