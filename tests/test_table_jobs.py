@@ -67,3 +67,22 @@ def test_partitioned_jdbc_read(spark, odd, tmp_path):
     back = jdbc_read_partitioned(spark, url, "PROFILE_AGES", DERBY_DRIVER, "age", 18, 90, 4)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == df.count()
+
+
+def test_batch_insert_is_all_or_nothing(spark, odd, tmp_path):
+    from riskloom.sources.relational import DERBY_DRIVER, insert_all_or_nothing, jdbc_read, prepare_for_insert, run_in_transaction
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    rows = prepare_for_insert(read_table(spark, odd, "customer_profiles"))
+    assert rows.where("age IS NULL").count() > 0
+    # The target refuses null ages, so the single INSERT fails part way
+    # through; none of the rows before the failing one may remain.
+    cols = ", ".join(f'"{c}" VARCHAR(255)' if t == "string" else f'"{c}" {"INTEGER NOT NULL" if c == "age" else ("BOOLEAN" if t == "boolean" else "INTEGER")}' for c, t in rows.dtypes)
+    run_in_transaction(spark, url, [f"CREATE TABLE STRICT_PROFILES ({cols})"])
+    with pytest.raises(Exception):
+        insert_all_or_nothing(spark, rows, url, "STRICT_PROFILES", DERBY_DRIVER, 500)
+    assert jdbc_read(spark, url, "STRICT_PROFILES", DERBY_DRIVER).count() == 0
+    # A retry into a target that accepts the rows loads each row exactly once.
+    insert_all_or_nothing(spark, rows, url, "LOOSE_PROFILES", DERBY_DRIVER, 500)
+    insert_all_or_nothing(spark, rows, url, "LOOSE_PROFILES", DERBY_DRIVER, 500)
+    assert jdbc_read(spark, url, "LOOSE_PROFILES", DERBY_DRIVER).count() == 2 * rows.count()
