@@ -17,6 +17,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[32, 9, 10, 11, 12, 13]] = False
+#: For matching edited prose: ASCII marks part words too.
+_IS_PLAIN = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
@@ -53,12 +55,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Hash every word of every text."""
+def words(texts: pa.Array, marks: bool = True) -> Words:
+    """Hash every word of every text. Without ``marks``, ASCII punctuation
+    separates words like white space does."""
     data, offsets = text_bytes(texts)
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[: len(data)] = _LOWER[data]
-    inside = _IS_WORD[data]
+    inside = (_IS_WORD if marks else _IS_PLAIN)[data]
     # A word starts where the byte before is white space or belongs to another row.
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
