@@ -290,12 +290,6 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
         packed.repartition(parts, "part").mapInArrow(_buckets, "bucket long, docs array<long>").dropDuplicates(["bucket"])
     ).checkpoint()
 
-    met = buckets.select(F.explode("docs").alias("doc_id")).distinct()
-    small = met.count() <= BROADCAST_IDS
-    sets = texts.join(F.broadcast(met) if small else met, "doc_id", "left_semi").mapInArrow(
-        _shingles(n), "doc_id long, shingles array<long>"
-    ).dropDuplicates(["doc_id"]).checkpoint()
-
     entries = _blocks(buckets)
     facts = filled.select("doc_id", "n_shingles", "groups").dropDuplicates(["doc_id"])
     links = copies.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a != b")
@@ -309,7 +303,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             .agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "groups")).alias("items"), F.min("component_id").alias("x"), F.max("component_id").alias("y"))
             .where("x != y").select("items")
         )
-        pairs = rows.mapInArrow(_candidates(percent, star), "a long, b long").distinct()
+        pairs = rows.mapInArrow(_candidates(percent, star), "a long, b long").distinct().checkpoint()
+        met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        few = met.count() <= BROADCAST_IDS
+        sets = texts.join(F.broadcast(met) if few else met, "doc_id", "left_semi").mapInArrow(_shingles(n), "doc_id long, shingles array<long>")
         links = links.union(_similar(pairs, sets, percent)).checkpoint()
         reached = components(links, "a", "b")
     out = profile.select("doc_id", "n_shingles").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
