@@ -9,12 +9,13 @@ the result is each document's component under those links.
 2. Routing. Similar sets differ in few shingles: at 85 percent, in at most
    15/85 of the smaller one. Split over one more cell than that, at least one
    cell of shingles is the same in both. Documents that share a cell's
-   content meet in a bucket; no similar pair can miss all of them.
+   content meet in a bucket, that of their smallest id; no similar pair can
+   miss all of them.
 3. Inside a bucket an R-tree over the count vectors joins the documents. The
    summed minima of two vectors (or of two tree nodes' upper corners) bound
    the overlap from above, so most pairs end there.
-4. Surviving pairs are verified on their full sets. A first round links each
-   document to its bucket's first one; a second round needs only the pairs
+4. Surviving pairs are verified on their full sets. The first rounds link the
+   documents of a bucket to a few of them; the last one needs only the pairs
    between components that are still apart, so a large group of near copies
    is never expanded into all its pairs.
 """
@@ -39,6 +40,9 @@ LEAF = 16
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 #: Documents hashed at a time, which bounds a task's memory.
 ROWS = 500
+HELD_PAIRS = 2_000_000
+#: Rounds that link documents to so many of their bucket before all pairs are looked at.
+TURNS, PICKS = 2, 8
 #: Ids of about 32 MB are broadcast to pick out their texts; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -149,11 +153,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (keep[i : i + 5000] for i in range(0, len(keep), 5000)):
             out = [np.unique(doc[at[b] : at[b + 1]]) for b in some]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(same[some].view(np.int64), pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(d) for d in out])], pa.int32()), pa.array(np.concatenate(out), pa.int64())),
-                ],
-                names=["bucket", "docs"],
+                [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(d) for d in out])], pa.int32()), pa.array(np.concatenate(out), pa.int64()))],
+                names=["docs"],
             )
 
 
@@ -190,30 +191,35 @@ def overlap_join(vectors: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
     return order[i[apart]], order[j[apart]]
 
 
-def _candidates(percent: int, star: bool):
+def _candidates(percent: int, turn: int | None):
     """Pairs of each bucket block that may be similar and are in different
-    components; with ``star``, only those with the block's first document."""
+    components. With a ``turn``, only those with a few documents of the block,
+    others each turn. A task sends a pair once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros((0, 2), np.int64)
         for batch in batches:
-            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            found = [sent]
             for row in batch.column(0):
                 items = row.values
                 doc, comp, size = (items.field(k).to_numpy() for k in ("doc_id", "component_id", "n_shingles"))
                 vectors = np.frombuffer(b"".join(items.field("groups").to_pylist()), "<u4").reshape(-1, GROUPS)
-                if star:
-                    i = np.full(len(doc), doc.argmin())
-                    j = np.arange(len(doc))
+                if turn is None:
+                    i, j = overlap_join(vectors, size, percent)
+                else:
+                    picks = np.argsort(mix(doc.astype(np.uint64) + np.uint64(turn + 1) * _SALT))[:PICKS]
+                    i, j = np.repeat(picks, len(doc)), np.tile(np.arange(len(doc)), len(picks))
                     shared = np.minimum(vectors[i], vectors[j]).sum(1, dtype=np.int64)
                     keep = (100 + percent) * shared >= percent * (size[i] + size[j])
                     i, j = i[keep], j[keep]
-                else:
-                    i, j = overlap_join(vectors, size, percent)
                 cross = comp[i] != comp[j]
-                left.append(np.minimum(doc[i], doc[j])[cross])
-                right.append(np.maximum(doc[i], doc[j])[cross])
-            pairs = np.unique(np.stack([np.concatenate(left), np.concatenate(right)], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                found.append(np.stack([np.minimum(doc[i], doc[j])[cross], np.maximum(doc[i], doc[j])[cross]], 1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            if len(pairs) > HELD_PAIRS:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                pairs = pairs[:0]
+            sent = pairs
+        yield pa.RecordBatch.from_arrays([pa.array(sent[:, 0]), pa.array(sent[:, 1])], names=["a", "b"])
 
     return run
 
@@ -235,14 +241,13 @@ def _shingles(n: int):
     return run
 
 
-def _blocks(buckets: DataFrame) -> DataFrame:
+def _blocks(entries: DataFrame) -> DataFrame:
     """(block, doc_id) rows: a bucket of up to ``BLOCK`` documents is one block;
     a larger one is cut, and every two of its cuts make a block."""
-    cuts = F.ceil(F.size("docs") / BLOCK).cast("int")
-    entries = buckets.select("bucket", cuts.alias("cuts"), F.posexplode("docs").alias("at", "doc_id"))
-    own = F.pmod(F.col("at"), F.col("cuts"))
+    cuts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("cuts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
     other = F.explode(F.when(F.col("cuts") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    split = entries.withColumn("own", own).withColumn("other", other)
+    split = entries.join(cuts, "bucket").withColumn("own", own).withColumn("other", other)
     # With more than one cut, a block joins two different cuts, which also covers the pairs inside each.
     return split.where("cuts = 1 OR own != other").select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "doc_id"
@@ -286,16 +291,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     packed = texts.mapInArrow(_route(n, percent, parts), "part long, keys binary, docs binary")
-    buckets = (
-        packed.repartition(parts, "part").mapInArrow(_buckets, "bucket long, docs array<long>").dropDuplicates(["bucket"])
-    ).checkpoint()
+    met = packed.repartition(parts, "part").mapInArrow(_buckets, "docs array<long>")
+    # Near copies share many cells, so what meets the same smallest document is one bucket.
+    entries = met.select(F.array_min("docs").alias("bucket"), F.explode("docs").alias("doc_id")).distinct().checkpoint()
 
-    entries = _blocks(buckets)
     facts = filled.select("doc_id", "n_shingles", "groups").dropDuplicates(["doc_id"])
+    blocks = _blocks(entries).checkpoint()
     links = copies.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a != b")
     reached = components(links, "a", "b")
-    for star in (True, False):
-        labelled = entries.join(facts, "doc_id").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    for turn in (*range(TURNS), None):
+        labelled = blocks.join(facts, "doc_id").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         # Blocks that lie within one component have nothing left to link.
         rows = (
@@ -303,7 +308,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             .agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "groups")).alias("items"), F.min("component_id").alias("x"), F.max("component_id").alias("y"))
             .where("x != y").select("items")
         )
-        pairs = rows.mapInArrow(_candidates(percent, star), "a long, b long").distinct().checkpoint()
+        pairs = rows.mapInArrow(_candidates(percent, turn), "a long, b long").distinct().checkpoint()
         met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         few = met.count() <= BROADCAST_IDS
         sets = texts.join(F.broadcast(met) if few else met, "doc_id", "left_semi").mapInArrow(_shingles(n), "doc_id long, shingles array<long>")
