@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Customer keys are 'CUST' followed by exactly eight ASCII digits.
-CUSTOMER_KEY_PATTERN = r"^CUST[0-9]{8}$"
+CUSTOMER_KEY_PATTERN = r"\ACUST[0-9]{8}\z"
 
 
 def customer_key_well_formed(key: Column) -> Column:
@@ -21,15 +21,15 @@ def customer_number(key: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """A calendar date when the text is exactly ``yyyy-MM-dd`` with a valid
     month and day; null for anything else."""
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shaped = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 # Policy keys are 'POL', the owner's eight customer digits and a two-digit
 # sequence; product codes are the upper-cased first three letters of the
 # policy type followed by a number.
-POLICY_KEY_PATTERN = r"^POL[0-9]{10}$"
-PRODUCT_CODE_PATTERN = r"^[A-Z]{3}[0-9]+$"
+POLICY_KEY_PATTERN = r"\APOL[0-9]{10}\z"
+PRODUCT_CODE_PATTERN = r"\A[A-Z]{3}[0-9]+\z"
 
 
 def customer_key(number: Column) -> Column:

@@ -49,8 +49,11 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def share_where(cond: Column) -> Column:
-    return F.avg(F.coalesce(cond, F.lit(False)).cast("int"))
+def share_where(cond: Column, counted: Column | None = None) -> Column:
+    """The share of rows that meet ``cond``, among those ``counted`` if given
+    (0 if none is)."""
+    met = F.coalesce(cond, F.lit(False)).cast("int")
+    return F.avg(met) if counted is None else F.coalesce(F.avg(F.when(counted, met)), F.lit(0.0))
 
 
 def days_between(later: Column, earlier: Column) -> Column:

@@ -51,9 +51,10 @@ class SnapshotStore:
         runs = self.runs()
         if runs is None:
             return None
-        row = runs.agg(F.max_by(F.struct("end", "path"), "end").alias("r")).collect()[0]["r"]
+        # As a number, the end doesn't depend on the time zone of the process that reads it.
+        row = runs.agg(F.max(F.struct(F.unix_micros("end").alias("end"), "path")).alias("r")).collect()[0]["r"]
         if row is not None:
-            self._last = (row["end"].replace(tzinfo=None), row["path"])
+            self._last = (datetime(1970, 1, 1) + timedelta(microseconds=row["end"]), row["path"])
         return self._last
 
     def write_version(self, df: DataFrame, end: datetime, start: datetime | None = None) -> str:

@@ -75,16 +75,16 @@ def claims_horizons(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
 
 
 def _outcome_aggs() -> dict:
-    status = F.col("claim_status")
+    status, claim = F.col("claim_status"), F.col("_is_claim")
     req, appr = F.col("claim_amount_requested"), F.col("claim_amount_approved")
     ratio = F.when(req.isNotNull() & appr.isNotNull() & (req > 0), appr.cast("double") / req.cast("double"))
     line = line_of_business(F.col("claim_type"))
     return {
-        "pct_claims_approved": share_where(status == "Approved"),
-        "pct_claims_denied": share_where(status == "Denied"),
+        "pct_claims_approved": share_where(status == "Approved", claim),
+        "pct_claims_denied": share_where(status == "Denied", claim),
         "avg_approval_ratio": F.avg(ratio),
         "fraud_claims_count": count_where(F.col("fraud_score") >= FRAUD_SCORE_THRESHOLD),
-        "suspicious_claim_ratio": share_where(F.col("suspicious_indicators_count") > 0),
+        "suspicious_claim_ratio": share_where(F.col("suspicious_indicators_count") > 0, claim),
         "auto_claims_count": count_where(line == "auto"),
         "property_claims_count": count_where(line == "property"),
         "liability_claims_count": count_where(line == "liability"),
@@ -96,7 +96,7 @@ def claims_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with claims: outcome shares, approval ratio, fraud and
     suspicious claims, and counts by line of business."""
     aggs = _outcome_aggs()
-    return _claims(spark, data_dir).groupBy("customer_id").agg(*[c.alias(n) for n, c in aggs.items()])
+    return _claims(spark, data_dir).withColumn("_is_claim", F.lit(True)).groupBy("customer_id").agg(*[c.alias(n) for n, c in aggs.items()])
 
 
 def claim_recency(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

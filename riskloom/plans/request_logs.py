@@ -290,14 +290,15 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-BATCH_SIZES = (1, 5, 10, 25, 50)
-
-
-def p99_pivot(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] = BATCH_SIZES) -> DataFrame:
+def p99_pivot(spark: SparkSession, data_dir: str, batch_sizes: tuple[int, ...] | None = None) -> DataFrame:
     """Scenario-by-batch-size matrix of p99 latency: one row per service and
-    concurrency, one column per batch size (runs and variants pooled; 0 when
-    a cell has rows but no success, null when it has no rows)."""
-    s = latency_summary(_log(spark, data_dir), ["feature_service", "concurrency", "batch_size"], {"p99_ms": 99})
+    concurrency, one column per batch size in the log, or per given size (runs
+    and variants pooled; 0 when a cell has rows but no success, null when it
+    has no rows)."""
+    log = _log(spark, data_dir)
+    if batch_sizes is None:
+        batch_sizes = tuple(sorted(r[0] for r in log.select("batch_size").distinct().collect()))
+    s = latency_summary(log, ["feature_service", "concurrency", "batch_size"], {"p99_ms": 99})
     return (
         s.groupBy("feature_service", "concurrency")
         .pivot("batch_size", list(batch_sizes))

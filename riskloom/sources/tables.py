@@ -35,12 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = Fals
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream: every file in ``data_dir`` named
-    like the table becomes input, in arrival order."""
-    reader = spark.readStream.schema(TABLE_DDL[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Read table ``name`` as a file stream, in arrival order: the file or
+    folder ``<name>.parquet`` of ``data_dir``, and files ``<name>.part*.parquet``."""
+    reader = spark.readStream.schema(TABLE_DDL[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,.part*.parquet}}")
 
 
 def query_source(spark: SparkSession, data_dir: str, sql: str, tables: list[str]) -> DataFrame:

@@ -6,30 +6,26 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from riskloom.functions.rating import coverage_factor, deductible_credit, vehicle_age_factor, with_default
-from riskloom.plans import features, ondemand, referral
-from tests.conftest import data_root
+from riskloom.plans import ondemand, referral
 from tests.support import spark_rows
+from tests.conftest import data_root
 
 
-def test_python_row_function_equals_column_pricing(spark, sf001, odd):
-    for d in (sf001, odd):
-        udf_rows = sorted(spark_rows(ondemand.on_demand_python(spark, d)))
-        col_rows = sorted(spark_rows(features.premium_request_only(spark, d)))
-        assert udf_rows == col_rows
-
-
-def test_row_function_hand_worked_quotes():
-    # Hand-worked premiums: (inputs, base, annual, monthly).
+def test_review_rule_by_hand():
+    nan = float("nan")
     cases = [
-        (dict(age=35, region_risk_zone=3, vehicle_age=5, requested_coverage=250000, requested_deductible=1000, credit_score=720), 640.00, 640.00, 53.33),
-        (dict(), 633.60, 633.60, 52.80),
-        (dict(age=22, region_risk_zone=5, vehicle_age=1, requested_coverage=1000000, requested_deductible=0, credit_score=550), 2434.32, 3286.33, 273.86),
-        (dict(age=40, region_risk_zone=1, vehicle_age=12, requested_coverage=0, requested_deductible=2000, credit_score=820), 323.68, 275.13, 22.93),
-        (dict(age=70, region_risk_zone=9, vehicle_age=8, requested_coverage=500000, requested_deductible=250, credit_score=650), 984.96, 1132.70, 94.39),
+        (dict(requested_coverage=800000.0, requested_deductible=0.0, policy_type="Auto", additional_drivers=1, vehicle_age=20), 4, "high coverage, no deductible, old vehicle", True),
+        (dict(requested_coverage=750000.0, requested_deductible=500.0, policy_type="Home", additional_drivers=3, vehicle_age=20), 1, "many drivers", False),
+        (dict(requested_coverage=nan, requested_deductible=None, policy_type=None, additional_drivers=None, vehicle_age=None), 0, None, False),
     ]
-    for inputs, base, annual, monthly in cases:
-        q = ondemand.premium_estimate(inputs)
-        assert (q["estimated_base_premium"], q["estimated_annual_premium"], q["estimated_monthly_premium"]) == (base, annual, monthly)
+    for inputs, points, reasons, review in cases:
+        assert ondemand.review_request(inputs) == {"review_points": points, "review_reasons": reasons, "needs_review": review}
+
+
+def test_row_function_runs_over_every_request(spark, odd):
+    requests = spark.read.parquet(os.path.join(odd, "quote_requests.parquet")).collect()
+    want = sorted(((r.request_id, *ondemand.review_request({n: r[n] for n in ondemand.REVIEW_INPUTS}).values()) for r in requests), key=str)
+    assert sorted(map(tuple, ondemand.on_demand_python(spark, odd).collect()), key=str) == want
 
 
 def test_pandas_transform_matches_columns(spark, odd):
