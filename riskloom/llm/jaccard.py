@@ -14,10 +14,9 @@ the result is each document's component under those links.
 3. Inside a bucket an R-tree over the count vectors joins the documents. The
    summed minima of two vectors (or of two tree nodes' upper corners) bound
    the overlap from above, so most pairs end there.
-4. Surviving pairs are verified on their full sets. The first rounds link the
-   documents of a bucket to a few of them; the last one needs only the pairs
-   between components that are still apart, so a large group of near copies
-   is never expanded into all its pairs.
+4. Documents with a surviving pair are compared on their full sets within
+   their bucket, unless other links connect them already. So a large group of
+   near copies is never expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -35,16 +34,13 @@ from riskloom.session import shared_dir
 
 GROUPS = 64
 #: Documents of one bucket that are joined at a time; larger buckets are joined block by block.
-BLOCK = 1024
+BLOCK = 512
 LEAF = 16
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 #: Documents hashed at a time, which bounds a task's memory.
 ROWS = 500
-HELD_PAIRS = 2_000_000
-#: Rounds that link documents to so many of their bucket before all pairs are looked at.
-TURNS, PICKS = 2, 8
-#: Ids of about 32 MB are broadcast to pick out their texts; more are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
+#: Rows of three numbers, about 48 MB, are broadcast to pick out their texts; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -191,35 +187,50 @@ def overlap_join(vectors: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
     return order[i[apart]], order[j[apart]]
 
 
-def _candidates(percent: int, turn: int | None):
-    """Pairs of each bucket block that may be similar and are in different
-    components. With a ``turn``, only those with a few documents of the block,
-    others each turn. A task sends a pair once."""
+def _possible(percent: int):
+    """Documents of each block that may be similar to one of another component."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = np.zeros((0, 2), np.int64)
         for batch in batches:
-            found = [sent]
-            for row in batch.column(0):
+            for block, row in zip(batch.column(0).to_pylist(), batch.column(1)):
                 items = row.values
                 doc, comp, size = (items.field(k).to_numpy() for k in ("doc_id", "component_id", "n_shingles"))
                 vectors = np.frombuffer(b"".join(items.field("groups").to_pylist()), "<u4").reshape(-1, GROUPS)
-                if turn is None:
-                    i, j = overlap_join(vectors, size, percent)
-                else:
-                    picks = np.argsort(mix(doc.astype(np.uint64) + np.uint64(turn + 1) * _SALT))[:PICKS]
-                    i, j = np.repeat(picks, len(doc)), np.tile(np.arange(len(doc)), len(picks))
-                    shared = np.minimum(vectors[i], vectors[j]).sum(1, dtype=np.int64)
-                    keep = (100 + percent) * shared >= percent * (size[i] + size[j])
-                    i, j = i[keep], j[keep]
+                i, j = overlap_join(vectors, size, percent)
                 cross = comp[i] != comp[j]
-                found.append(np.stack([np.minimum(doc[i], doc[j])[cross], np.maximum(doc[i], doc[j])[cross]], 1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            if len(pairs) > HELD_PAIRS:
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-                pairs = pairs[:0]
-            sent = pairs
-        yield pa.RecordBatch.from_arrays([pa.array(sent[:, 0]), pa.array(sent[:, 1])], names=["a", "b"])
+                keep = np.unique(np.r_[i[cross], j[cross]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keep), block)), pa.array(doc[keep]), pa.array(comp[keep])], names=["block", "doc_id", "component_id"]
+                )
+
+    return run
+
+
+def _links(percent: int):
+    """Verify a block's possible pairs on their sets. Documents that other links
+    already connect are not compared, so near copies cost about one comparison each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch.column(0):
+                items = row.values
+                doc, group = items.field("doc_id").to_numpy(), items.field("component_id").to_numpy().copy()
+                sets = [np.frombuffer(s, np.uint64) for s in items.field("shingles").to_pylist()]
+                vectors = np.stack([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets])
+                i, j = overlap_join(vectors, np.array([len(s) for s in sets]), percent)
+                order = np.argsort(i, kind="stable")
+                i, j = i[order], j[order]
+                first = np.flatnonzero(np.diff(i, prepend=-1))
+                for one, others in zip(i[first], np.split(j, first[1:])):
+                    while len(others := others[group[others] != group[one]]):
+                        other, others = others[0], others[1:]
+                        shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                        if 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
+                            found.append((doc[one], doc[other]))
+                            group[group == group[other]] = group[one]
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return run
 
@@ -228,15 +239,8 @@ def _shingles(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
-                rows = list(_sets([part], n))
-                values = np.concatenate([s for _, s in rows]).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([d for d, _ in rows], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(s) for _, s in rows])], pa.int32()), pa.array(values)),
-                    ],
-                    names=["doc_id", "shingles"],
-                )
+                rows = [(doc, s.tobytes()) for doc, s in _sets([part], n)]
+                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["doc_id", "shingles"])
 
     return run
 
@@ -254,20 +258,6 @@ def _blocks(entries: DataFrame) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets reach the similarity."""
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("shared")
-    return (
-        pairs.join(first, "a").join(second, "b")
-        .select("a", "b", shared.alias("shared"), "of_a", "of_b")
-        .where(F.col("shared") * 100 >= union * percent)
-        .select("a", "b")
-    )
-
-
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's component under near-duplicate links.
 
@@ -299,21 +289,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     blocks = _blocks(entries).checkpoint()
     links = copies.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a != b")
     reached = components(links, "a", "b")
-    for turn in (*range(TURNS), None):
-        labelled = blocks.join(facts, "doc_id").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        # Blocks that lie within one component have nothing left to link.
-        rows = (
-            labelled.groupBy("block")
-            .agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "groups")).alias("items"), F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-            .where("x != y").select("items")
-        )
-        pairs = rows.mapInArrow(_candidates(percent, turn), "a long, b long").distinct().checkpoint()
-        met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        few = met.count() <= BROADCAST_IDS
-        sets = texts.join(F.broadcast(met) if few else met, "doc_id", "left_semi").mapInArrow(_shingles(n), "doc_id long, shingles array<long>")
-        links = links.union(_similar(pairs, sets, percent)).checkpoint()
-        reached = components(links, "a", "b")
+    labelled = _blocks(entries).join(facts, "doc_id").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    rows = labelled.groupBy("block").agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "groups")).alias("items"))
+    possible = rows.mapInArrow(_possible(percent), "block long, doc_id long, component_id long").checkpoint()
+    few = possible.count() <= BROADCAST_ROWS
+    small = F.broadcast if few else lambda df: df
+    sets = texts.join(small(possible.select("doc_id").distinct()), "doc_id", "left_semi").mapInArrow(_shingles(n), "doc_id long, shingles binary")
+    blocks = sets.join(small(possible), "doc_id").groupBy("block").agg(F.collect_list(F.struct("doc_id", "component_id", "shingles")).alias("items"))
+    links = links.union(blocks.select("items").mapInArrow(_links(percent), "a long, b long"))
+    reached = components(links, "a", "b")
     out = profile.select("doc_id", "n_shingles").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
