@@ -43,6 +43,31 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _hits(own: np.ndarray, bitmap: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the seeds of a bitmap begin in a document, and all seeds of the document."""
+    seeds = sequences(own, SEED_WORDS)
+    place = seeds % np.uint64(bits)
+    return np.flatnonzero(bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1), seeds
+
+
+def _surroundings(sent, bits: int):
+    """The seeds that documents hold, each with the words before and after it as one hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = sent.value
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            found = words(batch.column(0), marks=False)
+            out = [np.zeros((0, 2), np.uint64)]
+            for a, b in zip(found.first, found.first[1:]):
+                at, seeds = _hits(found.hashes[a:b], bitmap, bits)
+                padded = np.r_[np.uint64(0), found.hashes[a:b], np.uint64(0)]
+                out.append(np.stack([seeds[at], mix(padded[at] ^ mix(padded[at + SEED_WORDS + 1]))], axis=1))
+            pairs = np.concatenate(out).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["seed", "around"])
+
+    return run
+
+
 def _passages(sent, bits: int, reach: int):
     """Passages of a document around its hits, with ``reach`` more words on
     either side. Hits whose passages touch share one."""
@@ -54,25 +79,31 @@ def _passages(sent, bits: int, reach: int):
             out = []
             for doc, a, b in zip(batch.column(0).to_pylist(), found.first, found.first[1:]):
                 own = found.hashes[a:b]
-                seeds = sequences(own, SEED_WORDS)
-                place = seeds % np.uint64(bits)
-                at = np.flatnonzero(bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                at, seeds = _hits(own, bitmap, bits)
                 if not len(at):
                     continue
-                padded = np.r_[np.uint64(0), own, np.uint64(0)]
-                around = mix(padded[at] ^ mix(padded[at + SEED_WORDS + 1]))
-                for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * reach + SEED_WORDS) + 1):
-                    start = max(at[group[0]] - reach, 0)
-                    passage = own[start : at[group[-1]] + SEED_WORDS + reach]
-                    hits = [{"seed": s, "around": c} for s, c in zip(seeds[at[group]].view(np.int64).tolist(), around[group].view(np.int64).tolist())]
-                    out.append((doc, int(start), passage.view(np.int64), hits))
+                for group in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach + SEED_WORDS) + 1):
+                    start = max(group[0] - reach, 0)
+                    passage = own[start : group[-1] + SEED_WORDS + reach]
+                    out.append((doc, int(start), passage.view(np.int64), np.unique(seeds[group]).view(np.int64)))
             columns = list(zip(*out)) or [[], [], [], []]
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("seed", pa.int64()), ("around", pa.int64())])))
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "passage", "hits"])
 
     return run
 
 
+def _send_bitmap(seeds: DataFrame, bits: int):
+    """Broadcast a bitmap of the column ``seed``. Spark's bitmaps cover 32,768
+    places each, counted from 1; places are the seed's lowest bits."""
+    place = F.col("seed").bitwiseAND(bits - 1) + 1
+    parts = seeds.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for part, held in parts:
+        bitmap[(part - 1) * 4096 : part * 4096] = np.frombuffer(held, np.uint8)
+    return seeds.sparkSession.sparkContext.broadcast(bitmap)
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment's score, and where it ends in both (exclusive).
     A gap's cost grows by word, so a row's gaps are one running maximum."""
@@ -133,22 +164,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     while bits < min(count * BITS_PER_SEED, MOST_BITS):
         bits *= 2
 
-    # Spark's bitmaps cover 32,768 places each, counted from 1; places are the seed's lowest bits.
-    place = F.col("seed").bitwiseAND(bits - 1) + 1
-    parts = seeds.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for part, held in parts:
-        bitmap[(part - 1) * 4096 : part * 4096] = np.frombuffer(held, np.uint8)
-    sent = spark.sparkContext.broadcast(bitmap)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
+    most = max(SURROUNDINGS, int(PER_DOCUMENT * docs.count()))
+    around = texts.select("text").mapInArrow(_surroundings(_send_bitmap(seeds, bits), bits), "seed long, around long")
+    rare = around.groupBy("seed").agg(F.count_distinct("around").alias("n")).where(F.col("n") <= most).select("seed")
+    seeds = seeds.join(rare, "seed").checkpoint()
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)).where("doc_id IS NOT NULL")
+    # Only rare seeds call for passages, so the second scan writes few of them.
     passages = texts.mapInArrow(
-        _passages(sent, bits, reach), "doc_id long, start long, passage array<long>, hits array<struct<seed:long,around:long>>"
+        _passages(_send_bitmap(seeds, bits), bits, reach), "doc_id long, start long, passage array<long>, hits array<long>"
     ).withColumn("passage_key", F.xxhash64("doc_id", "start", "passage")).checkpoint()
-    most = max(SURROUNDINGS, int(PER_DOCUMENT * docs.count()))
-    hits = passages.select("passage_key", F.inline("hits"))
-    rare = hits.groupBy("seed").agg(F.count_distinct("around").alias("n")).where(F.col("n") <= most).select("seed")
-    pairs = hits.select("passage_key", "seed").join(rare.join(seeds, "seed"), "seed").select("passage_key", "item_key").distinct()
+    pairs = passages.select("passage_key", F.explode("hits").alias("seed")).join(seeds, "seed").select("passage_key", "item_key").distinct()
     met = pairs.join(passages.drop("hits"), "passage_key").join(known.drop("seeds"), "item_key")
     found = met.select("doc_id", "start", "passage", "item_id", "item").mapInArrow(
         _aligned(similarity), f"doc_id long, item_id {kind}, similarity double, first_word long, end_word long"
