@@ -6,8 +6,10 @@ leaked passage keeps its own surroundings however often it was copied. Where
 rare seeds meet, the passage around them is aligned word by word with the item
 (Smith-Waterman), so edited and partly paraphrased copies are found too.
 
-The seeds reach the scan as a bitmap of bounded size, whatever the number of
-items; its few false hits drop out when the hits are joined with the seeds.
+Two scans read the documents: the first counts surroundings, the second takes
+passages around rare seeds. The seeds reach them as a bitmap of bounded size,
+whatever the number of items; its few false hits drop out when the hits are
+joined with the seeds.
 """
 
 from __future__ import annotations
@@ -23,13 +25,16 @@ from riskloom.llm.words import mix, sequences, words
 from riskloom.session import shared_dir
 
 SEED_WORDS = 3
-#: The bitmap has 16 bits for each seed, and at most 64 MB.
-BITS_PER_SEED, MOST_BITS = 16, 2**29
+#: The bitmap has 256 bits for each seed, and at most 64 MB. A seed sets two of them,
+#: so about one other sequence in 16,000 passes.
+BITS_PER_SEED, MOST_BITS = 256, 2**29
 #: A seed is rare with at most 100 different surroundings, or one for every thousand documents.
 SURROUNDINGS, PER_DOCUMENT = 100, 0.001
 #: Of an exact copy's score, the share that an alignment must reach.
 SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, 1, 1
+#: A seed's two places in the bitmap start at these of its bits.
+PLACES = (0, 32)
 ROWS = 500
 
 
@@ -46,8 +51,11 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _hits(own: np.ndarray, bitmap: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the seeds of a bitmap begin in a document, and all seeds of the document."""
     seeds = sequences(own, SEED_WORDS)
-    place = seeds % np.uint64(bits)
-    return np.flatnonzero(bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1), seeds
+    at = np.arange(len(seeds))
+    for shift in PLACES:
+        place = (seeds[at] >> np.uint64(shift)) % np.uint64(bits)
+        at = at[bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
+    return at, seeds
 
 
 def _surroundings(sent, bits: int):
@@ -95,9 +103,10 @@ def _passages(sent, bits: int, reach: int):
 
 def _send_bitmap(seeds: DataFrame, bits: int):
     """Broadcast a bitmap of the column ``seed``. Spark's bitmaps cover 32,768
-    places each, counted from 1; places are the seed's lowest bits."""
-    place = F.col("seed").bitwiseAND(bits - 1) + 1
-    parts = seeds.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    places each, counted from 1."""
+    places = [F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(bits - 1)) + 1 for shift in PLACES]
+    place = F.col("place")
+    parts = seeds.select(F.explode(F.array(*places)).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     bitmap = np.zeros(bits // 8, np.uint8)
     for part, held in parts:
         bitmap[(part - 1) * 4096 : part * 4096] = np.frombuffer(held, np.uint8)
