@@ -276,10 +276,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     profile = texts.mapInArrow(_profile(n), "doc_id long, n_shingles long, digest binary, groups binary").checkpoint()
     filled = profile.where("n_shingles > 0")
-    classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    copies = filled.join(classes, ["digest", "n_shingles"]).select("doc_id", "class_id").distinct().checkpoint()
-
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # A text may have any number of copies, so each class is dealt over shares of its documents.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("share")
+    members = filled.select("doc_id", "digest", "n_shingles", share).distinct()
+    shares = members.groupBy("digest", "n_shingles", "share").agg(F.min("doc_id").alias("least"))
+    classes = shares.groupBy("digest", "n_shingles").agg(F.min("least").alias("class_id"), F.collect_list("share").alias("shares"))
+    classes = classes.select("digest", "n_shingles", "class_id", F.explode("shares").alias("share"))
+    copies = members.join(classes, ["digest", "n_shingles", "share"]).select("doc_id", "class_id").checkpoint()
+
     packed = texts.mapInArrow(_route(n, percent, parts), "part long, keys binary, docs binary")
     met = packed.repartition(parts, "part").mapInArrow(_buckets, "docs array<long>")
     # Near copies share many cells, so what meets the same smallest document is one bucket.
