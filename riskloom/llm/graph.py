@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.session import shared_dir
@@ -13,6 +13,10 @@ def _lowest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
 
 
+def _state(edges: DataFrame) -> Row:
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Resolve links into components: one row ``(id, component_id)`` for every
     id that is linked to a smaller one, where ``component_id`` is the smallest
@@ -31,7 +35,7 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    before = None
+    before = _state(edges)
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (
@@ -44,7 +48,7 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
             .distinct()
         )
         edges = small.checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
         before = state

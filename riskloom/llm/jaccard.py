@@ -198,7 +198,8 @@ def _possible(percent: int):
                 vectors = np.frombuffer(b"".join(items.field("groups").to_pylist()), "<u4").reshape(-1, GROUPS)
                 i, j = overlap_join(vectors, size, percent)
                 cross = comp[i] != comp[j]
-                keep = np.unique(np.r_[i[cross], j[cross]])
+                keep = np.r_[i[cross], j[cross]]
+                keep = keep[np.unique(doc[keep], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(keep), block)), pa.array(doc[keep]), pa.array(comp[keep])], names=["block", "doc_id", "component_id"]
                 )
@@ -290,18 +291,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     # Near copies share many cells, so what meets the same smallest document is one bucket.
     entries = met.select(F.array_min("docs").alias("bucket"), F.explode("docs").alias("doc_id")).distinct().checkpoint()
 
-    facts = filled.select("doc_id", "n_shingles", "groups").dropDuplicates(["doc_id"])
-    blocks = _blocks(entries).checkpoint()
-    links = copies.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a != b")
-    reached = components(links, "a", "b")
-    labelled = _blocks(entries).join(facts, "doc_id").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    facts = filled.select("doc_id", "n_shingles", "groups").distinct()
+    # Copies of one text are connected by their class, so pairs among them need no look.
+    known = copies.groupBy("doc_id").agg(F.min("class_id").alias("component_id"))
+    labelled = _blocks(entries).join(facts.join(known, "doc_id"), "doc_id")
     rows = labelled.groupBy("block").agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "groups")).alias("items"))
     possible = rows.mapInArrow(_possible(percent), "block long, doc_id long, component_id long").checkpoint()
     few = possible.count() <= BROADCAST_ROWS
     small = F.broadcast if few else lambda df: df
     sets = texts.join(small(possible.select("doc_id").distinct()), "doc_id", "left_semi").mapInArrow(_shingles(n), "doc_id long, shingles binary")
     blocks = sets.join(small(possible), "doc_id").groupBy("block").agg(F.collect_list(F.struct("doc_id", "component_id", "shingles")).alias("items"))
+    links = copies.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a != b")
     links = links.union(blocks.select("items").mapInArrow(_links(percent), "a long, b long"))
     reached = components(links, "a", "b")
     out = profile.select("doc_id", "n_shingles").join(reached.withColumnRenamed("id", "doc_id"), "doc_id", "left")
