@@ -17,9 +17,9 @@ from riskloom.operators.latest import fresh
 from riskloom.operators.retrieval import lookup, lookup_with_default as lookup_default
 from riskloom.operators.retrieval import point_in_time_join
 from riskloom.operators.views import customer_view, full_feature_names
-from riskloom.plans.services import AS_OF, serve
+from riskloom.plans.services import AS_OF, serve, serve_calls, unknown_service_calls
 from riskloom.schemas import FEATURE_GROUPS, QUOTE_FIELDS, REQUEST_FIELDS, VIEW_FIELD_NAMES
-from riskloom.session import use_utc
+from riskloom.session import new_run_dir, use_utc
 from riskloom.sources.tables import read_table
 
 
@@ -70,8 +70,14 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature values current at each quote request's own time (7-day time-to-live)."""
     use_utc(spark)
     requests = read_table(spark, data_dir, "quote_requests").select("request_id", "customer_id", "request_timestamp")
+    ttl = timedelta(days=7)
+    # Only rows between the first request's oldest match and the last request can be used.
+    first, last = requests.agg(F.unix_micros(F.min("request_timestamp")), F.unix_micros(F.max("request_timestamp"))).first()
+    oldest = None if first is None else first - ttl // timedelta(microseconds=1)
+
     def hist(table: str) -> DataFrame:
-        return read_table(spark, data_dir, table)
+        between = F.col("event_timestamp").between(*(F.timestamp_micros(F.lit(t).cast("long")) for t in (oldest, last)))
+        return read_table(spark, data_dir, table).where(between)
 
     out = point_in_time_join(
         requests,
@@ -82,7 +88,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
             ("credit", hist("customer_credit_data"), ["credit_score"]),
             ("risk", hist("customer_risk_metrics"), ["overall_risk_score"]),
         ],
-        ttl=timedelta(days=7),
+        ttl=ttl,
     )
     return out.withColumn("overall_risk_score", F.col("overall_risk_score").cast("float"))
 
@@ -247,3 +253,24 @@ def request_claims_features(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_now") - F.col("n_year_ago")).cast("bigint").alias("claims_last_365d"),
         (now_sum - old_sum).cast("decimal(25,2)").alias("requested_last_365d"),
     )
+
+
+def serve_feature_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature-server call served by the service it names. Calls with an
+    unknown service are written to a folder of their own for review."""
+    use_utc(spark)
+    calls = read_table(spark, data_dir, "feature_calls")
+    unknown_service_calls(calls).write.parquet(new_run_dir(spark, "unknown_service_calls"))
+    return serve_calls(calls, customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=AS_OF))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str, before: str = "2026-06-15 00:00:00", after: str = AS_OF) -> DataFrame:
+    """Customers whose served features differ between two snapshots, with the
+    names of the changed fields and all new values, to refresh online copies."""
+    use_utc(spark)
+    old = customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=before).select("customer_id", F.struct(*VIEW_FIELD_NAMES).alias("_old"))
+    joined = customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=after).join(old, "customer_id", "left")
+    added = F.col("_old").isNull()
+    differing = [F.when(added | ~F.col(f).eqNullSafe(F.col(f"_old.{f}")), F.lit(f)) for f in VIEW_FIELD_NAMES]
+    changes = joined.withColumn("changed_fields", F.array_compact(F.array(*differing))).where(F.size("changed_fields") > 0)
+    return changes.select("customer_id", F.when(added, "added").otherwise("changed").alias("change"), "changed_fields", *VIEW_FIELD_NAMES)

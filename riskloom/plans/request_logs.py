@@ -313,3 +313,45 @@ def latency_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     value) of successful latency, all 0 without successes."""
     s = latency_summary(_log(spark, data_dir), ["run_id", "feature_service"], {}, median=True)
     return s.select("run_id", "feature_service", "requests", "successes", "mean_ms", "median_ms", "min_ms", "max_ms", "stdev_ms")
+
+
+def ab_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant comparison in one row: total latency gain and mean percent
+    gain over all valid pairs; losses count as negative gains."""
+    return ab_comparison(spark, data_dir).agg(
+        F.count("*").alias("pairs"),
+        F.count_if("valid").alias("valid_pairs"),
+        F.sum("gain_ms").alias("total_gain_ms"),
+        F.avg("gain_pct").alias("mean_gain_pct"),
+    )
+
+
+# Expected mean latency in ms of a request for one customer, by service.
+EXPECTED_MS = {
+    "customer_5_features": 15,
+    "customer_10_features": 25,
+    "customer_20_features": 40,
+    "customer_40_features": 60,
+    "customer_5_with_premium": 30,
+    "customer_10_with_premium": 40,
+    "customer_20_with_premium": 60,
+    "customer_40_with_premium": 80,
+    "customer_baseline": 50,
+    "premium_only": 25,
+}
+
+
+def latency_expectations(spark: SparkSession, data_dir: str, tolerance: float = 1.2) -> DataFrame:
+    """Each service's mean latency of one-customer requests against its
+    expected value. Services without requests keep a row."""
+    expected = spark.createDataFrame(list(EXPECTED_MS.items()), "feature_service string, expected_ms int")
+    means = _log(spark, data_dir).where("batch_size = 1").groupBy("feature_service").agg(
+        F.count("*").alias("requests"), F.count_if(succeeded()).alias("successes"), F.avg(_ok_latency()).alias("mean_ms")
+    )
+    return expected.join(means, "feature_service", "left").select(
+        "feature_service",
+        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("requests", "successes")],
+        "mean_ms",
+        "expected_ms",
+        (F.col("mean_ms") <= tolerance * F.col("expected_ms")).alias("within_expected"),
+    )

@@ -121,3 +121,17 @@ LATENCY_SUMMARY_SQL = f"""SELECT run_id, feature_service, count(*) AS requests,
   coalesce(max(latency_ms) FILTER (WHERE {_OK}), 0.0) AS max_ms,
   coalesce(stddev_samp(latency_ms) FILTER (WHERE {_OK}), 0.0) AS stdev_ms
 FROM feature_request_log GROUP BY ALL"""
+
+AB_OVERALL_SQL = f"""SELECT count(*) AS pairs, count(*) FILTER (valid) AS valid_pairs,
+  sum(gain_ms) FILTER (valid) AS total_gain_ms, avg(gain_pct) FILTER (valid) AS mean_gain_pct
+FROM ({AB_COMPARISON_SQL})"""
+
+LATENCY_EXPECTATIONS_SQL = """WITH e(feature_service, expected_ms) AS (VALUES
+  ('customer_5_features', 15), ('customer_10_features', 25), ('customer_20_features', 40), ('customer_40_features', 60),
+  ('customer_5_with_premium', 30), ('customer_10_with_premium', 40), ('customer_20_with_premium', 60),
+  ('customer_40_with_premium', 80), ('customer_baseline', 50), ('premium_only', 25))
+SELECT e.feature_service, count(l.log_id) AS requests, count(l.latency_ms) FILTER (l.success) AS successes,
+  avg(l.latency_ms) FILTER (l.success) AS mean_ms, e.expected_ms,
+  avg(l.latency_ms) FILTER (l.success) <= 1.2::DOUBLE * e.expected_ms AS within_expected
+FROM e LEFT JOIN feature_request_log l ON l.feature_service = e.feature_service AND l.batch_size = 1
+GROUP BY e.feature_service, e.expected_ms"""

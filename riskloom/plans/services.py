@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.rating import price
@@ -87,3 +87,36 @@ def serve(
         joined = price(joined)
         out += [F.col(q) for q in QUOTE_FIELDS]
     return joined.select(*out)
+
+
+def _request_input(name: str) -> Column:
+    """A customer's own input, else the call's. A list of one item serves every customer."""
+    items = F.col(f"customer_inputs.{name}")
+    own = F.get(items, F.when(F.size(items) == 1, 0).otherwise(F.col("position"))).cast("double")
+    return F.coalesce(F.nanvl(own, F.lit(None).cast("double")), F.col(f"request_context.{name}").cast("double")).alias(name)
+
+
+def serve_calls(calls: DataFrame, view: DataFrame) -> DataFrame:
+    """Serve each call by the service it names: one row per customer it asks
+    for, in the order asked. Columns outside the service are null. Calls that
+    name no known service give no rows; see :func:`unknown_service_calls`."""
+    items = calls.where(F.col("feature_service").isin(*SERVICES)).select(
+        "call_id", "feature_service", "customer_inputs", "request_context",
+        F.posexplode("customer_ids").alias("position", "customer_id"),
+    )
+    inputs = [_request_input(name) for name in ("requested_coverage", "requested_deductible", "vehicle_age")]
+    priced = price(lookup(items.select("call_id", "position", "customer_id", "feature_service", *inputs), view))
+
+    def served_by(services: list[str], name: str) -> Column:
+        return F.when(F.col("feature_service").isin(*services), F.col(name)).alias(name)
+
+    return priced.select(
+        "call_id", "position", "customer_id", "feature_service",
+        *[served_by([s.name for s in SERVICES.values() if f in s.features], f) for f in VIEW_FIELD_NAMES],
+        *[served_by([s.name for s in SERVICES.values() if s.premium], q) for q in QUOTE_FIELDS],
+    )
+
+
+def unknown_service_calls(calls: DataFrame) -> DataFrame:
+    """Calls that name none of the known services, or no service at all."""
+    return calls.where(~F.coalesce(F.col("feature_service").isin(*SERVICES), F.lit(False)))

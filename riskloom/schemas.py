@@ -74,6 +74,14 @@ TABLE_DDL: dict[str, str] = {
         "requested_deductible DOUBLE, policy_type STRING, term_months INT, additional_drivers INT, "
         "vehicle_age INT, request_timestamp TIMESTAMP"
     ),
+    "feature_calls": (
+        "call_id BIGINT, feature_service STRING, customer_ids ARRAY<STRING>, "
+        "customer_inputs STRUCT<requested_coverage: ARRAY<DOUBLE>, requested_deductible: ARRAY<DOUBLE>, "
+        "policy_type: ARRAY<STRING>, term_months: ARRAY<INT>, additional_drivers: ARRAY<INT>, "
+        "vehicle_age: ARRAY<INT>>, request_context STRUCT<requested_coverage: DOUBLE, "
+        "requested_deductible: DOUBLE, policy_type: STRING, term_months: INT, "
+        "additional_drivers: INT, vehicle_age: INT>, called_at TIMESTAMP"
+    ),
     "feature_request_log": (
         "log_id STRING, run_id STRING, feature_service STRING, variant STRING, entity_key STRING, "
         "request_timestamp TIMESTAMP, batch_size INT, concurrency INT, features_requested STRING, "
