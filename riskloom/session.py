@@ -21,8 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). When neither is set, a local session gets a fresh folder of
-    its own; a cluster session falls back to the warehouse folder, which is
-    shared storage, never a machine-local temporary folder.
+    its own. A cluster session raises an error, since executors could not see
+    each other's files in a machine-local folder.
     """
     found = spark.conf.get(CHECKPOINT_CONF, None)
     if not found:
@@ -31,10 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(found.rstrip("/") + "/_rdd")
         return found.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        found = tempfile.mkdtemp(prefix="riskloom-")
-    else:
-        found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_riskloom"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+    found = tempfile.mkdtemp(prefix="riskloom-")
     spark.conf.set(CHECKPOINT_CONF, found)
     spark.sparkContext.setCheckpointDir(found + "/_rdd")
     return found
