@@ -44,6 +44,23 @@ def test_finds_edited_copies_only(spark):
     assert find_leaks(docs.limit(0), bench).collect() == [] == find_leaks(docs, bench.limit(0)).collect()
 
 
+def test_finds_every_edited_copy_of_an_item_that_leaked_often(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    item = rng.sample(words, 36)
+
+    def around(passage):
+        return " ".join([*rng.choices(words, k=20), *passage, *rng.choices(words, k=20)])
+
+    copies = {i: around([rng.choice(words) if rng.random() < 0.1 else w for w in item]) for i in range(2000)}
+    # An everyday phrase of the item alone is no copy.
+    phrases = {5000 + i: around(item[10:14]) for i in range(300)}
+    docs = spark.createDataFrame(list((copies | phrases).items()), "doc_id int, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")).collect()
+    assert {r.doc_id for r in found} == set(copies) and len(found) == len(copies)
+    assert all(r.similarity >= 0.5 and 15 <= r.first_word < r.end_word <= 61 for r in found)
+
+
 def test_whole_table_finds_every_exact_copy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect()
