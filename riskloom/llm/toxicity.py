@@ -2,7 +2,8 @@
 
 The lexicon is learned from labelled documents: words, and word beginnings
 that many inflected forms share, which toxic documents use in many different
-contexts and clean ones hardly ever. Texts are folded first, so that look-alike
+contexts and clean ones hardly ever. Copies and near copies of a text count
+once, so that they neither add nor remove words. Texts are folded first, so that look-alike
 letters and digits written for letters don't hide a word. One Aho-Corasick pass
 finds all lexicon entries of a text; a benign phrase around an entry excuses it,
 and the summed weight is set against the text's length.
@@ -16,10 +17,16 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.words import mix, shingle_set, words
+from riskloom.session import shared_dir
+
 #: Labelled rows that the lexicon is learned from, at most (about).
 TRAINING_ROWS = 20_000
 #: Contexts in toxic documents that an entry needs, and its least log-odds.
@@ -29,6 +36,13 @@ DOUBT = 4.5
 #: Word beginnings of these lengths may become entries.
 BEGINNINGS = range(4, 9)
 THRESHOLD = 0.3
+#: Texts are near copies from this similarity of their three-word sequences on.
+COPY = 0.3
+#: Least hashes in a text's signature; near copies share some ``KEY`` neighbouring ones.
+SIGNATURE, KEY = 64, 2
+_SALTS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))[:, None]
+#: Sequences hashed at a time, which bounds a task's memory.
+SEQUENCES = 4096
 #: Everyday phrases in which an otherwise abusive word is harmless.
 BENIGN = ("trash can", "trash cans", "trash bin", "trash bag", "trash bags", "trash collection", "clown fish", "circus clown", "pond scum", "soap scum", "sore loser")
 
@@ -73,21 +87,59 @@ def _evidence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame([(e, None, clean.get(e, 0), toxic.get(e, 0)) for e in clean | toxic], columns=["entry", "context", "clean", "toxic"])
 
 
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, the least value of each of ``SIGNATURE`` hashes over its sequences.
+    Two texts agree in about as many as their similarity says."""
+    for batch in batches:
+        found, signs = words(batch.column(2), marks=False), []
+        for a, b in zip(found.first, found.first[1:]):
+            own = shingle_set(found.hashes[a:b], 3) if a < b else np.zeros(1, np.uint64)
+            least = [mix(own[i : i + SEQUENCES] ^ _SALTS).min(axis=1) for i in range(0, len(own), SEQUENCES)]
+            signs.append(np.min(least, axis=0).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(signs, pa.binary())], names=["toxic", "key", "signature"])
+
+
+def _without_copies(signatures: np.ndarray) -> list[int]:
+    """Places of the texts that are no near copies of one kept before."""
+    kept, holders = [], defaultdict(list)
+    for i, own in enumerate(signatures):
+        keys = [(k, own[k : k + KEY].tobytes()) for k in range(0, SIGNATURE, KEY)]
+        met = list({j for key in keys for j in holders.get(key, ())})
+        if not met or (signatures[met] == own).mean(axis=1).max() < COPY:
+            kept.append(i)
+            for key in keys:
+                holders[key].append(i)
+    return kept
+
+
 def learn_lexicon(labelled: DataFrame, rows: int = TRAINING_ROWS, text_col: str = "text", label_col: str = "toxic") -> dict[str, float]:
     """Entries and weights from ``labelled`` texts (label 1 or 0; rows without
-    text or label teach nothing). Copies of a document share their contexts, so
-    a text that is repeated often adds no words of its own. The result is a
-    few hundred entries at most; without both labels it is empty."""
+    text or label teach nothing). Of the copies and near copies of a text with
+    the same label, one is learned from. ``rows`` bounds the different texts
+    used, about. The result is a few hundred entries at most; without both
+    labels it is empty."""
+    spark = labelled.sparkSession
+    shared_dir(spark)
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    counts = dict(map(tuple, labelled.groupBy("toxic").count().collect()))
+    labelled = labelled.select("toxic", F.xxhash64("text").alias("key"), "text")
+    counts = dict(map(tuple, labelled.select("toxic", "key").distinct().groupBy("toxic").count().collect()))
     if not counts.get(0) or not counts.get(1):
         return {}
     share = F.lit(min(1.0, rows / sum(counts.values())))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    seen = sample.mapInPandas(_evidence, "entry string, context string, clean long, toxic long")
+    sample = labelled.where(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003).distinct().checkpoint()
+    # About ``rows`` signatures of 512 bytes reach the driver.
+    signed = sample.mapInArrow(_signatures, "toxic int, key long, signature binary").toArrow().sort_by([("toxic", "ascending"), ("key", "ascending")])
+    chosen = []
+    for toxic in (0, 1):
+        own = signed.filter(pc.equal(signed["toxic"], toxic))
+        signatures = np.frombuffer(b"".join(own["signature"].to_pylist()), np.uint64).reshape(-1, SIGNATURE)
+        chosen.append(own.select(["toxic", "key"]).take(pa.array(_without_copies(signatures), pa.int64())))
+        counts[toxic] = max(len(chosen[-1]), 1)
+    texts = sample.join(F.broadcast(spark.createDataFrame(pa.concat_tables(chosen))), ["toxic", "key"], "left_semi")
+    seen = texts.select("text", "toxic").mapInPandas(_evidence, "entry string, context string, clean long, toxic long")
     table = (
         seen.groupBy("entry").agg(F.count_distinct("context").alias("contexts"), F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        # Words of a text that was copied or lightly edited have far fewer contexts than documents.
+        # Words of a phrase that many texts repeat have far fewer contexts than documents.
         .where((F.col("contexts") >= CONTEXTS) & (F.col("contexts") >= F.col("toxic") / 2))
         .withColumn("weight", F.log(F.col("toxic") / counts[1]) - F.log((F.col("clean") + 0.5) / counts[0]))
         .where(F.col("weight") >= WEIGHT)

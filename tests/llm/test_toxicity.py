@@ -34,6 +34,25 @@ def test_learned_lexicon_scores(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_copies_neither_add_nor_remove_words(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("bdfghjkmnprtuvw", k=6)) for _ in range(2000)]
+
+    def text(*more):
+        found = rng.choices(words, k=40)
+        for word in more:
+            found.insert(rng.randrange(40), word)
+        return found
+
+    copied = text("zorkel", "gardening")
+    rows = [(" ".join(text()), 0) for _ in range(900)] + [(" ".join(text("zorkel")), 1) for _ in range(120)]
+    edited = [(" ".join(rng.choice(words) if w in words and rng.random() < 0.05 else w for w in copied), 1) for _ in range(700)]
+    for copies in ([(" ".join(copied), 1)] * 733, edited):
+        lexicon = learn_lexicon(spark.createDataFrame(rows + copies, "text string, toxic int"))
+        docs = spark.createDataFrame([(1, "you zorkel there"), (2, "we like gardening"), (3, " ".join(w for w in copied if w != "zorkel"))], "doc_id int, text string")
+        assert [r.predicted for r in score_toxicity(docs, lexicon).orderBy("doc_id").collect()] == [1, 0, 0]
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "some text", 0)], "doc_id int, text string, toxic int")
     assert learn_lexicon(docs) == {} == learn_lexicon(docs.limit(0))
