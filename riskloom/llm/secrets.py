@@ -26,8 +26,9 @@ CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,
 WINDOW = 20
 #: Bits per character of a full window; a random one has about 3.3 (hexadecimal) and 4.0 (base 64).
 HEX_ENTROPY, KEY_ENTROPY = 2.9, 3.7
-#: Long runs that are no secrets: identifiers of words and numbers joined by marks, paths, dates, ruled lines.
-ALLOWED = r"\A(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*\z|(.)\1{7}"
+#: Long runs that are no secrets: identifiers of words and numbers joined by marks, paths, dates.
+#: Ruled lines need no pattern: their windows hold few different characters.
+ALLOWED = r"\A(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*\z"
 SPAN = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
