@@ -9,8 +9,9 @@ the result is each document's component under those links.
 2. Routing. Similar sets differ in few shingles: at 85 percent, in at most
    15/85 of the smaller one. Split over one more cell than that, at least one
    cell of shingles is the same in both. Documents that share a cell's
-   content meet in a bucket, that of their smallest id; no similar pair can
-   miss all of them.
+   content meet in a bucket, that of their smallest id. The untouched cells of
+   a small set may all be empty; such sets also meet by their smallest shingles,
+   of which similar sets share one. So no similar pair is missed.
 3. Inside a bucket an R-tree over the count vectors joins the documents. The
    summed minima of two vectors (or of two tree nodes' upper corners) bound
    the overlap from above, so most pairs end there.
@@ -71,8 +72,11 @@ def _profile(n: int):
 def _cells(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Content hashes of a set's cells. Sets are cut by size class (a doubling
     of the size); one near the top of its class also joins the next class,
-    where its larger partners are."""
+    where its larger partners are. If a similar set can differ in every cell
+    that isn't empty, the smallest shingles follow: all but so many that a
+    similar set must hold one of them."""
     size = len(shingles)
+    sparse = False
     level = size.bit_length() - 1
     out = []
     for k in (level, level + 1) if 100 * size >= percent * 2 ** (level + 1) else (level,):
@@ -83,6 +87,9 @@ def _cells(shingles: np.ndarray, percent: int) -> np.ndarray:
         cell, at = np.unique(of[order], return_index=True)
         content = np.add.reduceat(mix(shingles + _SALT)[order], at)
         out.append(mix(content ^ mix(cell.astype(np.uint64) + np.uint64(k << 40))))
+        sparse |= percent * len(cell) <= (100 - percent) * size
+    if sparse:
+        out.append(mix(shingles[: (100 - percent) * size // 100 + 1] ^ _SALT))
     return np.concatenate(out)
 
 

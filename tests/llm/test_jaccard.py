@@ -54,6 +54,15 @@ def test_matches_brute_force(spark, monkeypatch, n, percent, block):
     assert similar_documents(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize(("percent", "small", "large"), [(85, 6, 7), (80, 4, 5), (80, 8, 10), (85, 17, 20), (50, 3, 6)])
+def test_similar_sets_of_few_shingles_always_meet(percent, small, large):
+    rng = np.random.default_rng(3)
+    for _ in range(3000):
+        shingles = rng.integers(0, 2**63, large).astype(np.uint64)
+        one, other = np.sort(shingles[:small]), np.sort(shingles)
+        assert len(np.intersect1d(jaccard._cells(one, percent), jaccard._cells(other, percent)))
+
+
 def test_tree_join_keeps_every_possible_pair():
     rng = np.random.default_rng(1)
     vectors = rng.poisson(3, (300, jaccard.GROUPS)).astype(np.uint32)
