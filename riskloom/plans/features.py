@@ -3,7 +3,7 @@ point-in-time training sets, row-level derived features and quoting."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from riskloom.operators.prefix import as_of_totals
 from riskloom.operators.latest import fresh
 from riskloom.operators.retrieval import lookup, lookup_with_default as lookup_default
 from riskloom.operators.retrieval import point_in_time_join
+from riskloom.operators.snapshots import SnapshotStore
 from riskloom.operators.views import customer_view, full_feature_names
 from riskloom.plans.services import AS_OF, serve, serve_calls, unknown_service_calls
 from riskloom.schemas import FEATURE_GROUPS, QUOTE_FIELDS, REQUEST_FIELDS, VIEW_FIELD_NAMES
@@ -264,12 +265,32 @@ def serve_feature_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_calls(calls, customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=AS_OF))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str, before: str = "2026-06-15 00:00:00", after: str = AS_OF) -> DataFrame:
+def snapshot_changes(
+    spark: SparkSession,
+    data_dir: str,
+    before: datetime = datetime(2026, 6, 15),
+    after: datetime = datetime(2026, 7, 1),
+    root: str | None = None,
+) -> DataFrame:
     """Customers whose served features differ between two snapshots, with the
-    names of the changed fields and all new values, to refresh online copies."""
+    names of the changed fields and all new values, to refresh online copies.
+
+    Both snapshots are recorded as versions with their end times, and the recorded
+    versions are compared: rows that were loaded late can't hide a change from
+    what was really served. A version already recorded under ``root`` is used as it is."""
     use_utc(spark)
-    old = customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=before).select("customer_id", F.struct(*VIEW_FIELD_NAMES).alias("_old"))
-    joined = customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=after).join(old, "customer_id", "left")
+    store = SnapshotStore(spark, root or new_run_dir(spark, "snapshots/compared"))
+    versions = []
+    for end in (before, after):
+        path = store.version_at(end) or store.write_version(customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=end), end)
+        versions.append(store.read(path))
+    return differing_customers(*versions)
+
+
+def differing_customers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers of the view ``new`` that ``old`` lacks or holds with other values."""
+    old = old.select("customer_id", F.struct(*VIEW_FIELD_NAMES).alias("_old"))
+    joined = new.join(old, "customer_id", "left")
     added = F.col("_old").isNull()
     differing = [F.when(added | ~F.col(f).eqNullSafe(F.col(f"_old.{f}")), F.lit(f)) for f in VIEW_FIELD_NAMES]
     changes = joined.withColumn("changed_fields", F.array_compact(F.array(*differing))).where(F.size("changed_fields") > 0)

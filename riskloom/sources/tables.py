@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import TABLE_DDL
@@ -43,10 +45,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,.part*.parquet}}")
 
 
-def query_source(spark: SparkSession, data_dir: str, sql: str, tables: list[str]) -> DataFrame:
-    """A SQL query used as a source: ``tables`` are read with their declared
-    schemas and registered as temporary views under their own names, then
-    ``sql`` runs over them. The result is an ordinary lazy DataFrame."""
-    for name in tables:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+def query_source(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """A SQL query used as a source. Every declared table that ``sql`` names is
+    read with its declared schema and registered as a temporary view under its own
+    name. The result is an ordinary lazy DataFrame, so later filters reach the scans."""
+    for name in TABLE_DDL:
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(sql)

@@ -4,8 +4,12 @@ import uuid
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from riskloom.operators.snapshots import SnapshotStore, materialize_incremental
+from riskloom.operators.latest import between_times, latest_per_key
+from riskloom.operators.snapshots import MOST_CHANGES, SnapshotStore, days_between, materialize_incremental, write_by_day
 from riskloom.plans import materialize, materialize_sql
 from riskloom.session import shared_dir
 from riskloom.sources.tables import read_table
@@ -15,6 +19,7 @@ CASES = [
     ("materialize_customer_snapshot", materialize_sql.MATERIALIZE_CUSTOMER_SNAPSHOT_SQL),
     ("materialize_incremental", materialize_sql.MATERIALIZE_INCREMENTAL_SQL),
     ("incremental_replay", materialize_sql.INCREMENTAL_REPLAY_SQL),
+    ("materialize_query_view", materialize_sql.MATERIALIZE_QUERY_VIEW_SQL),
 ]
 
 
@@ -58,11 +63,6 @@ def test_versions_are_never_overwritten(spark, odd):
     assert SnapshotStore(spark, root).runs().count() == 2
 
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from riskloom.operators.latest import between_times, latest_per_key
-
 
 @settings(max_examples=6, deadline=None)
 @given(
@@ -102,3 +102,55 @@ def test_snapshot_records_its_range(spark, odd):
     assert runs[0]["end"].replace(tzinfo=None) == datetime(2026, 7, 1)
     assert runs[0]["start"].replace(tzinfo=None) == datetime(2026, 6, 1)
     assert spark.read.parquet(runs[0]["path"]).count() > 0
+
+
+def test_runs_write_only_what_changed_and_compact_now_and_then(spark):
+    base = datetime(2026, 6, 1)
+    rows = [(f"c{i}", base, None, 0) for i in range(100)]
+    rows += [(f"c{d}", base + timedelta(days=d), None, d) for d in range(1, 25)]
+    history = spark.createDataFrame(rows, "customer_id string, event_timestamp timestamp, created_at timestamp, v int")
+    store = SnapshotStore(spark, _root(spark))
+    written = []
+    for d in range(25):
+        got = materialize_incremental(store, history, base + timedelta(days=d), timedelta(days=7))
+        written.append(store.read(store.last_run()[1]).count())
+    assert written == [100] + [1] * MOST_CHANGES + [100] + [1] * (24 - MOST_CHANGES - 1)
+    assert {r["customer_id"]: r["v"] for r in got.collect()} == {f"c{i}": i if i < 25 else 0 for i in range(100)}
+    # A new process finds the same snapshot, and the same place to go on from.
+    reopened = SnapshotStore(spark, store.root)
+    assert reopened.chain() == store.chain() and len(reopened.chain()) == 25 - MOST_CHANGES - 1
+    assert sorted(reopened.current().collect()) == sorted(got.collect())
+
+
+def test_a_day_is_read_alone(spark):
+    base = datetime(2026, 6, 1)
+    rows = [(i, base + timedelta(hours=i)) for i in range(96)]
+    stored = write_by_day(spark.createDataFrame(rows, "n int, event_timestamp timestamp"), _root(spark))
+    day = days_between(stored, base + timedelta(hours=24), base + timedelta(hours=30))
+    assert sorted(r["n"] for r in day.collect()) == list(range(24, 48))
+    assert "PartitionFilters: [isnotnull(_day" in day._jdf.queryExecution().toString()
+
+
+def test_a_view_follows_its_query(spark):
+    folder = _root(spark)
+    t = datetime(2026, 1, 1)
+    claims = [
+        ("k1", "a", "p1", 5, t, t),
+        ("k2", "a", "p1", None, t + timedelta(days=1), None),  # newest of a: its null stays
+        ("k3", "a", "none", 7, t + timedelta(days=2), t),  # no such policy
+        ("k4", "b", "p1", 1, t, t),
+        ("k5", "b", "p1", 2, t, t),  # ties on both times: the greater claim
+        ("k6", "b", "p1", 3, t, None),
+        ("k7", "c", "p1", 3, datetime(2025, 7, 1), t),
+        ("k8", "d", "p1", 3, datetime(2025, 6, 30, 23), t),
+    ]
+    schema = "claim_id string, customer_id string, policy_id string, claim_amount_requested int, event_timestamp timestamp, created_at timestamp"
+    spark.createDataFrame(claims, schema).withColumn("claim_amount_requested", F.col("claim_amount_requested").cast("decimal(15,2)")).write.parquet(f"{folder}/claims_history.parquet")
+    spark.createDataFrame([("p1", "Auto")], "policy_id string, policy_type string").write.parquet(f"{folder}/policy_details.parquet")
+    got = materialize.materialize_query_view(spark, folder, root=f"{folder}/store")
+    assert {r["customer_id"]: (r["claim_id"], r["claim_amount_requested"]) for r in got.collect()} == {"a": ("k2", None), "b": ("k5", 2), "c": ("k7", 3)}
+    assert SnapshotStore(spark, f"{folder}/store").last_run()[0] == datetime(2026, 7, 1)
+
+    by_policy = materialize.QueryView("policies", "SELECT policy_id, max(event_timestamp) AS seen, min(created_at) AS made, count(*) AS n FROM claims_history GROUP BY 1", "policy_id", "seen", "made")
+    got = materialize.materialize_query_view(spark, folder, by_policy, end=datetime(2026, 1, 2))
+    assert [(r["policy_id"], r["n"]) for r in got.collect()] == [("p1", 7)]

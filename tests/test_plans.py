@@ -57,7 +57,6 @@ def test_query_source_and_request_context(spark, odd):
     df = query_source(
         spark, odd,
         "SELECT p.customer_id, count(*) AS versions FROM customer_profiles p GROUP BY p.customer_id",
-        ["customer_profiles"],
     )
     assert df.count() == spark.read.parquet(f"{odd}/customer_profiles.parquet").select("customer_id").distinct().count()
     req = spark.createDataFrame([("r1",), ("r2",)], "request_id string")

@@ -1,10 +1,15 @@
 """Calls served by the service they name, snapshot differences, and latency summaries."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.operators.snapshots import SnapshotStore
 from riskloom.plans import features, request_logs, request_logs_sql
 from riskloom.plans.services import SERVICES, serve_calls, unknown_service_calls
 from riskloom.schemas import QUOTE_FIELDS, TABLE_DDL, VIEW_FIELD_NAMES, VIEW_FIELDS
+from riskloom.session import new_run_dir
 from tests.support import assert_same_rows, duck
 
 
@@ -58,6 +63,19 @@ def test_changes_turn_the_old_snapshot_into_the_new(spark, sf001):
         assert r.changed_fields == differing
 
 
+def test_the_recorded_versions_are_compared(spark, odd):
+    root = new_run_dir(spark, "test-compared")
+    store = SnapshotStore(spark, root)
+    view = features.customer_view(spark, odd, VIEW_FIELD_NAMES, as_of=features.AS_OF)
+    # What was served in June lacked one customer and had another age for a second.
+    first, second = (r.customer_id for r in view.orderBy("customer_id").limit(2).collect())
+    served = view.where(F.col("customer_id") != first).withColumn("age", F.when(F.col("customer_id") == second, -1).otherwise(F.col("age")))
+    store.write_version(served, datetime(2026, 6, 15))
+    changes = {r.customer_id: (r.change, r.changed_fields) for r in features.snapshot_changes(spark, odd, root=root).collect()}
+    assert changes == {first: ("added", list(VIEW_FIELD_NAMES)), second: ("changed", ["age"])}
+    assert store.runs().count() == 2
+
+
 @pytest.mark.parametrize("name", ["ab_overall", "latency_expectations"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_latency_summaries_match_sql(spark, request, which, name):
