@@ -1,20 +1,15 @@
-"""Exact order statistics per group without sorting a whole group in one task.
-
-Sorting each group's values in a window puts a hot group entirely in one
-task. Instead:
-
-1. One aggregation per group gives ``n`` and approximate quantiles just below
-   and just above each target (``percentile_approx``, rank error ``n / A``).
-   Those two values bracket the exact target value.
-2. A second aggregation counts, per group, the values under the lower
-   bracket.
-3. Only the values inside the bracket, about ``12 n / A`` of them, are
-   ranked; the target is the one whose rank plus the count under the bracket
-   equals the wanted index.
-
-Groups smaller than ``A`` rows are ranked whole, which is bounded. The result
-is exact; only the work is bounded by the bracket. Both aggregations combine
-rows map-side before their shuffle.
+"""Exact order statistics per group without ranking a whole group in one task.
+
+1. Values are counted per group and distinct value. Equal values combine
+   map-side, so one that makes up half of a group is one row.
+2. Those rows are range-partitioned by group and value, which splits a large group
+   over many partitions. How many values of a group lie in each partition gives
+   the count before every partition.
+3. Only the partitions that hold a wanted position keep running counts, each of
+   its own rows. The value whose running count reaches the position is exact.
+
+The range-partitioned rows are checkpointed to the shared folder, since both uses
+must see each row in the same partition.
 """
 
 from __future__ import annotations
@@ -25,75 +20,51 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 20000
-MARGIN = 5.0 / ACCURACY
+from riskloom.session import shared_dir
 
 
 @dataclass(frozen=True)
 class Target:
     """An order statistic: ``index(n)`` is the 0-based position wanted in the
-    ascending order of ``n`` values; ``fraction`` is ``index(n) / n`` up to one
-    position."""
+    ascending order of ``n`` values."""
 
     name: str
-    fraction: float
     index: Callable[[Column], Column]
 
 
 def floor_percentile(name: str, p: float) -> Target:
     """``x[min(floor(p * n / 100), n - 1)]``."""
-    return Target(
-        name,
-        p / 100.0,
-        lambda n: F.least(F.floor(F.lit(p) * n / F.lit(100.0)).cast("bigint"), n - 1),
-    )
+    return Target(name, lambda n: F.least(F.floor(F.lit(p) * n / F.lit(100.0)).cast("bigint"), n - 1))
 
 
 def lower_middle(name: str = "_mid_lo") -> Target:
-    return Target(name, 0.5, lambda n: F.floor((n - 1) / F.lit(2)).cast("bigint"))
+    return Target(name, lambda n: F.floor((n - 1) / F.lit(2)).cast("bigint"))
 
 
 def upper_middle(name: str = "_mid_hi") -> Target:
-    return Target(name, 0.5, lambda n: F.floor(n / F.lit(2)).cast("bigint"))
+    return Target(name, lambda n: F.floor(n / F.lit(2)).cast("bigint"))
 
 
 def order_statistics(df: DataFrame, keys: list[str], value: str, targets: list[Target]) -> DataFrame:
     """One row per group of ``keys`` with at least one non-null ``value``:
     the keys, ``_n`` (the group's count) and one column per target holding the
-    exact value at that target's index."""
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    probes: list[float] = []
-    for t in targets:
-        probes += [max(0.0, t.fraction - MARGIN), min(1.0, t.fraction + MARGIN)]
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probes, ACCURACY).alias("_probe"),
-    )
-    small = F.col("_n") < F.lit(ACCURACY)
-    v = F.col("_v")
-    joined = vals.join(stats, keys)
-    lows = [F.col("_probe")[2 * i] for i in range(len(targets))]
-    highs = [F.col("_probe")[2 * i + 1] for i in range(len(targets))]
-
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(~small & (v < lows[i])).alias(f"_below{i}") for i in range(len(targets))]
-    )
-    in_band = [small | ((v >= lows[i]) & (v <= highs[i])) for i in range(len(targets))]
-    band = joined.select(
-        *keys,
-        "_v",
-        F.explode(F.array_compact(F.array(*[F.when(in_band[i], F.lit(i)) for i in range(len(targets))]))).alias("_t"),
-    )
-    w = Window.partitionBy(*keys, "_t").orderBy("_v")
-    ranked = band.withColumn("_r", F.row_number().over(w) - 1)
-    with_counts = ranked.join(below, keys).join(stats.select(*keys, "_n"), keys)
-    wanted = F.lit(None).cast("bigint")
-    below_col = F.lit(None).cast("bigint")
-    for i, t in enumerate(targets):
-        wanted = F.when(F.col("_t") == i, t.index(F.col("_n"))).otherwise(wanted)
-        below_col = F.when(F.col("_t") == i, F.col(f"_below{i}")).otherwise(below_col)
-    hits = with_counts.where(below_col + F.col("_r") == wanted)
-    picked = hits.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_t") == i, F.col("_v"))).alias(t.name) for i, t in enumerate(targets)]
+    exact value at that target's index. Null keys form groups like others."""
+    shared_dir(df.sparkSession)
+    # As one struct, keys with nulls in them join like any others.
+    counted = df.where(F.col(value).isNotNull()).groupBy(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_c"))
+    ranged = counted.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    whole = Window.partitionBy("_g")
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        ranged.groupBy("_g", "_part")
+        .agg(F.sum("_c").alias("_here"))
+        .select("_g", "_part", "_here", F.coalesce(F.sum("_here").over(earlier), F.lit(0)).alias("_before"), F.sum("_here").over(whole).alias("_n"))
     )
-    return stats.select(*keys, "_n").join(picked, keys, "left")
+    wanted = {t.name: t.index(F.col("_n")) for t in targets}
+    holds = F.exists(F.array(*wanted.values()), lambda i: (i >= F.col("_before")) & (i < F.col("_before") + F.col("_here")))
+    local = Window.partitionBy("_g", "_part").orderBy("_v")
+    near = ranged.join(parts.where(holds), ["_g", "_part"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(local))
+    hit = {name: (i < F.col("_upto")) & (i >= F.col("_upto") - F.col("_c")) for name, i in wanted.items()}
+    found = near.groupBy("_g").agg(F.max("_n").alias("_n"), *[F.max(F.when(here, F.col("_v"))).alias(name) for name, here in hit.items()])
+    return found.select("_g.*", "_n", *wanted)

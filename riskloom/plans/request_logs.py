@@ -31,8 +31,8 @@ def _ok_latency() -> Column:
     return F.when(succeeded(), F.col("latency_ms"))
 
 
-def grade(c: Column, good: float, fair: float) -> Column:
-    return F.when(c < good, "excellent").when(c < fair, "good").when(c.isNotNull(), "needs_optimization")
+def grade(c: Column, good: float, fair: float, poor: str = "needs_optimization") -> Column:
+    return F.when(c < good, "excellent").when(c < fair, "good").when(c.isNotNull(), poor)
 
 
 def latency_summary(log: DataFrame, keys: list[str], percentiles: dict[str, float], median: bool = False) -> DataFrame:
@@ -181,7 +181,8 @@ TRANSFORM_PAIRS = (
 
 
 def transform_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The premium transform's latency cost from paired services, graded."""
+    """The premium transform's latency cost from paired services, graded. A pair
+    can't be compared while one of its services has no success: its values are null."""
     means = service_means(_log(spark, data_dir))
     agg = means.agg(
         *[
@@ -201,6 +202,8 @@ def transform_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     out = agg.select(F.inline(rows))
+    both = F.col("with_ms").isNotNull() & F.col("without_ms").isNotNull()
+    out = out.select("comparison", *[F.when(both, F.col(c)).alias(c) for c in ("with_ms", "without_ms")])
     overhead = F.col("with_ms") - F.col("without_ms")
     return out.select("comparison", "with_ms", "without_ms", overhead.alias("overhead_ms"), grade(overhead, 10, 20).alias("grade"))
 
@@ -355,3 +358,19 @@ def latency_expectations(spark: SparkSession, data_dir: str, tolerance: float =
         "expected_ms",
         (F.col("mean_ms") <= tolerance * F.col("expected_ms")).alias("within_expected"),
     )
+
+
+def calculator_latency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The premium calculator's latency in every run and variant: 95th percentile
+    under 15 ms, sample deviation under 2 ms, and a grade for the mean. Only single
+    calls made one after another count, by the service that isolates the calculator.
+    Without a success there is nothing to judge: statistics and verdicts are null."""
+    calls = _log(spark, data_dir).where("feature_service = 'premium_only' AND batch_size = 1 AND concurrency = 1")
+    s = latency_summary(calls, ["run_id", "variant"], {"p95_ms": 95})
+    found = s.select("run_id", "variant", "requests", "successes", *[F.when(F.col("successes") > 0, F.col(c)).alias(c) for c in ("mean_ms", "p95_ms", "stdev_ms")])
+    return found.select(
+        "*",
+        (F.col("p95_ms") < 15).alias("p95_met"),
+        (F.col("stdev_ms") < 2).alias("consistent"),
+        grade(F.col("mean_ms"), 10, 20, "optimize").alias("grade"),
+    )

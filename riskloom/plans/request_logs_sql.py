@@ -66,7 +66,8 @@ pairs(comparison, with_s, without_s, scale) AS (VALUES
 r AS (
   SELECT pairs.comparison, w.mean_ms AS with_ms,
     CASE WHEN pairs.scale = 1.0 THEN o.mean_ms ELSE o.mean_ms / 40.0 * 3.0 END AS without_ms
-  FROM pairs LEFT JOIN m w ON w.feature_service = pairs.with_s LEFT JOIN m o ON o.feature_service = pairs.without_s
+  FROM pairs LEFT JOIN (m w CROSS JOIN m o) ON w.feature_service = pairs.with_s AND o.feature_service = pairs.without_s
+    AND w.mean_ms IS NOT NULL AND o.mean_ms IS NOT NULL
 )
 SELECT comparison, with_ms, without_ms, with_ms - without_ms AS overhead_ms,
   CASE WHEN with_ms - without_ms < 10 THEN 'excellent' WHEN with_ms - without_ms < 20 THEN 'good'
@@ -135,3 +136,20 @@ SELECT e.feature_service, count(l.log_id) AS requests, count(l.latency_ms) FILTE
   avg(l.latency_ms) FILTER (l.success) <= 1.2::DOUBLE * e.expected_ms AS within_expected
 FROM e LEFT JOIN feature_request_log l ON l.feature_service = e.feature_service AND l.batch_size = 1
 GROUP BY e.feature_service, e.expected_ms"""
+
+CALCULATOR_LATENCY_CHECK_SQL = """
+WITH s AS (
+    SELECT run_id, variant, count(*) AS requests, count(latency_ms) FILTER (success) AS successes,
+        avg(latency_ms) FILTER (success) AS mean_ms,
+        list_sort(list(latency_ms) FILTER (success AND latency_ms IS NOT NULL)) AS x,
+        coalesce(stddev_samp(latency_ms) FILTER (success), 0) AS deviation
+    FROM feature_request_log
+    WHERE feature_service = 'premium_only' AND batch_size = 1 AND concurrency = 1
+    GROUP BY run_id, variant
+), t AS (
+    SELECT *, x[95 * successes // 100 + 1] AS p95_ms, CASE WHEN successes > 0 THEN deviation END AS stdev_ms FROM s
+)
+SELECT run_id, variant, requests, successes, mean_ms, p95_ms, stdev_ms, p95_ms < 15 AS p95_met, stdev_ms < 2 AS consistent,
+    CASE WHEN mean_ms < 10 THEN 'excellent' WHEN mean_ms < 20 THEN 'good' WHEN mean_ms IS NOT NULL THEN 'optimize' END AS grade
+FROM t
+"""

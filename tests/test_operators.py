@@ -16,7 +16,7 @@ from riskloom.functions.rating import first_item, quote_columns
 from riskloom.functions.rounding import round_exact, round_scaled
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.ordering import count_earlier, previous_in_order
-from riskloom.operators.percentiles import ACCURACY, floor_percentile, lower_middle, order_statistics, upper_middle
+from riskloom.operators.percentiles import floor_percentile, lower_middle, order_statistics, upper_middle
 from riskloom.operators.retrieval import point_in_time_join
 from riskloom.streaming.decode import TRANSACTION_PAYLOAD, decode
 
@@ -172,7 +172,7 @@ def test_count_earlier_and_previous(spark):
 
 
 def test_order_statistics_exact_for_large_and_small_groups(spark):
-    n_big = 3 * ACCURACY
+    n_big = 60_000
     big = spark.range(n_big).select(F.lit("big").alias("g"), (F.hash("id") % 100000 / 7.0).alias("v"))
     small = spark.createDataFrame([("small", float(x)) for x in [5, 1, 3, 3, 9]], "g string, v double")
     one = spark.createDataFrame([("one", 42.0)], "g string, v double")
@@ -188,6 +188,18 @@ def test_order_statistics_exact_for_large_and_small_groups(spark):
     assert got["small"]["p50"] == 3.0 and got["one"]["p99"] == 42.0
 
 
+def test_order_statistics_with_a_dominant_value_and_null_keys(spark):
+    rows = [("a", None, 7.0)] * 500 + [("a", None, float(x)) for x in range(-250, 250)] + [(None, None, 1.0), (None, None, 2.0), ("b", "c", None)]
+    df = spark.createDataFrame(rows, "g string, h string, v double").repartition(5)
+    targets = [floor_percentile(f"p{p}", p) for p in range(0, 101, 5)]
+    got = {(r["g"], r["h"]): r for r in order_statistics(df, ["g", "h"], "v", targets).collect()}
+    assert set(got) == {("a", None), (None, None)}
+    for key, row in got.items():
+        vals = sorted(v for g, h, v in rows if (g, h) == key)
+        assert row["_n"] == len(vals)
+        assert [row[f"p{p}"] for p in range(0, 101, 5)] == [vals[min(p * len(vals) // 100, len(vals) - 1)] for p in range(0, 101, 5)]
+
+
 def test_decode_rules(spark):
     # Made-up topic messages, valid and deliberately broken.
     good = {"transaction_id": "T1", "customer_id": "C1", "amount": 12.5, "transaction_type": "Purchase",
