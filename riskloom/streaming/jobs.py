@@ -3,21 +3,23 @@
 Every job reads its input as a file stream, runs until all available input
 is processed (``availableNow``), and keeps its progress in a checkpoint under
 ``root``; running it again with the same ``root`` resumes where it stopped,
-neither losing nor repeating rows. Sinks commit per micro-batch id (see
-:mod:`riskloom.streaming.store`).
+neither losing nor repeating rows (:mod:`riskloom.streaming.store` says how the
+results are kept).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.latest import ts_lit
+from riskloom.operators.views import customer_view
+from riskloom.plans.services import AS_OF
 from riskloom.schemas import TABLE_DDL
 from riskloom.session import new_run_dir, use_utc
-from riskloom.sources.tables import stream_table
+from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.decode import CLAIM_PAYLOAD, TRANSACTION_PAYLOAD, decode, payload_columns, quarantine_rows
-from riskloom.streaming.store import AppendTable, ChangeLog
+from riskloom.streaming.store import ChangeLog, read_appended
 
 QUARANTINE_SCHEMA = "msg_offset bigint, msg_partition int, msg_timestamp timestamp, msg_value string, reason string"
 TRANSACTION_EVENT_SCHEMA = (
@@ -32,15 +34,30 @@ CLAIM_RENAMES = {"claim_amount": "claim_amount_requested", "status": "claim_stat
 OPEN_STATUSES = ("Pending", "Under Review")
 
 
-def _run(stream: DataFrame, root: str, each=None, sink_path: str | None = None, mode: str = "append") -> None:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint")
-    if each is not None:
-        writer = writer.foreachBatch(each)
+def _run(stream: DataFrame, root: str, table: ChangeLog | None = None, sink_path: str | None = None) -> None:
+    """Process all input there is: append rows to the files of ``sink_path``, or
+    changed keys to ``table``."""
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+    if table is not None:
+        writer = writer.outputMode("update").foreachBatch(table.append)
     else:
-        writer = writer.format("parquet").option("path", sink_path)
+        writer = writer.outputMode("append").format("parquet").option("path", sink_path)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """The invalid messages that an ingesting job with this ``root`` set aside."""
+    return read_appended(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+
+
+def _first_payloads(decoded: DataFrame) -> DataFrame:
+    """Each transaction once, with the payload of its lowest-offset valid message.
+    Every transaction id keeps that payload in Spark's state store."""
+    valid = decoded.where(F.col("_valid")).select(*payload_columns(TRANSACTION_PAYLOAD), "msg_offset")
+    rest = [c for c, _ in TRANSACTION_PAYLOAD if c != "transaction_id"]
+    return valid.groupBy("transaction_id").agg(F.min_by(F.struct(*rest), "msg_offset").alias("_p")).select("transaction_id", "_p.*")
+
+
 def ingest_transaction_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -49,25 +66,62 @@ def ingest_transaction_stream(
     payload of its lowest-offset valid message.
 
     Two queries share the topic: a stateless one appends invalid messages to
-    the quarantine; a stateful one keeps, per transaction id in Spark's state
-    store, the lowest-offset valid payload and appends each micro-batch's
-    touched ids to the history's change log. The history is each id's latest
-    entry, so a micro-batch costs what it brings, not the size of the history.
+    the quarantine; a stateful one appends each micro-batch's touched ids to the
+    history's change log. The history is each id's latest entry, so a micro-batch
+    costs what it brings, not the size of the history.
     """
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/transactions")
-    history = ChangeLog(spark, f"{root}/history", TRANSACTION_EVENT_SCHEMA)
-    quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    history = ChangeLog(spark, f"{root}/history", TRANSACTION_EVENT_SCHEMA, ["transaction_id"])
     decoded = decode(stream_table(spark, data_dir, "transaction_events", files_per_batch), TRANSACTION_PAYLOAD)
-    _run(decoded, f"{root}/quarantine_query", lambda b, i: quarantine.append(i, quarantine_rows(b)))
+    _run(quarantine_rows(decoded), f"{root}/quarantine_query", sink_path=f"{root}/quarantine")
+    _run(_first_payloads(decoded), f"{root}/history_query", history)
+    return history.current()
 
-    valid = decoded.where(F.col("_valid")).select(*payload_columns(TRANSACTION_PAYLOAD), "msg_offset")
-    rest = [c for c in history.columns if c != "transaction_id"]
-    first = valid.groupBy("transaction_id").agg(F.min_by(F.struct(*rest), "msg_offset").alias("_p")).select(
-        "transaction_id", *[F.col("_p")[c].alias(c) for c in rest]
-    )
-    _run(first, f"{root}/history_query", lambda b, i: history.append(i, b), mode="update")
-    return history.current(["transaction_id"])
+
+ENRICHED_SCHEMA = (
+    "transaction_id string, customer_id string, amount double, event_timestamp timestamp, fraud_risk_score float, "
+    "risk_segment string, usual_purchase double, amount_ratio double"
+)
+
+
+def usual_purchases(transactions: DataFrame, before: str) -> DataFrame:
+    """Each customer's mean purchase amount before a time. Copies of a transaction
+    count once, null amounts not at all."""
+    bought = transactions.where((F.col("transaction_type") == "Purchase") & (F.col("event_timestamp") < ts_lit(before)))
+    once = bought.select("transaction_id", "customer_id", "amount").dropDuplicates(["transaction_id"])
+    mean = F.sum("amount").cast("double") / F.count("amount")
+    return once.where("amount IS NOT NULL").groupBy("customer_id").agg(mean.alias("usual_purchase"))
+
+
+def enrich_transaction_stream(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    files_per_batch: int | None = None,
+    purchases_before: str = "2026-06-30 00:00:00",
+) -> DataFrame:
+    """Every streamed transaction with its customer's fraud risk, risk segment and
+    usual purchase amount, and its own amount as a multiple of that, for fraud
+    monitoring. Unknown customers keep their row; late messages are kept.
+
+    The features come from stored tables. They are computed and written once when
+    the job starts, not in every micro-batch, and the stream is joined with that
+    table. Rows written before a restart keep the features they were served with.
+    """
+    use_utc(spark)
+    root = root or new_run_dir(spark, "streams/enriched")
+    view = customer_view(spark, data_dir, ["fraud_risk_score", "risk_segment"], as_of=AS_OF)
+    stored = new_run_dir(spark, "streams/customer_features")
+    view.join(usual_purchases(read_table(spark, data_dir, "transactions"), purchases_before), "customer_id", "full").write.parquet(stored)
+    features = spark.read.parquet(stored)
+
+    enriched = ChangeLog(spark, f"{root}/transactions", ENRICHED_SCHEMA, ["transaction_id"])
+    decoded = decode(stream_table(spark, data_dir, "transaction_events", files_per_batch), TRANSACTION_PAYLOAD)
+    ratio = F.when(F.col("usual_purchase") != 0, F.col("amount") / F.col("usual_purchase"))
+    joined = _first_payloads(decoded).join(features, "customer_id", "left").withColumn("amount_ratio", ratio)
+    _run(joined.select(*enriched.columns), root, enriched)
+    return enriched.current()
 
 
 def ingest_claim_stream(
@@ -79,81 +133,28 @@ def ingest_claim_stream(
     payload, whose seen payloads live in Spark's state store."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/claims")
-    history = AppendTable(spark, f"{root}/history", CLAIM_EVENT_SCHEMA)
-    quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
     decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
-    _run(decoded, f"{root}/quarantine_query", lambda b, i: quarantine.append(i, quarantine_rows(b)))
-
+    _run(quarantine_rows(decoded), f"{root}/quarantine_query", sink_path=f"{root}/quarantine")
     events = decoded.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD, CLAIM_RENAMES)).dropDuplicates()
-    _run(events, f"{root}/history_query", lambda b, i: history.append(i, b))
-    return history.read()
+    _run(events, f"{root}/history_query", sink_path=f"{root}/history")
+    return read_appended(spark, f"{root}/history", CLAIM_EVENT_SCHEMA)
 
 
-CLAIM_STATE_SCHEMA = (
-    "t timestamp, o bigint, customer_id string, claim_amount double, claim_type string, status string, "
-    "payloads array<string>"
-)
-CLAIM_CHANGE_SCHEMA = (
-    "claim_id string, customer_id string, claim_amount double, claim_type string, claim_status string, "
-    "status_time timestamp, events bigint, status_offset bigint, had_status boolean, prev_customer_id string, "
-    "prev_claim_amount double, prev_claim_status string"
-)
-CLAIM_STATUS_COLUMNS = ["claim_id", "customer_id", "claim_amount", "claim_type", "claim_status", "status_time", "events"]
-
-
-def advance_claim(key, batches, state):
-    """Merge one claim's new valid events into its state: the current event
-    is the one with the greatest event time, then offset; the distinct
-    payloads seen so far are counted. Emits the claim's new row with the
-    status it replaces."""
-    had = state.exists
-    if had:
-        t, o, cust, amount, kind, status, payloads = state.get
-        current = (t, o, cust, amount, kind, status)
-        seen = set(payloads)
-    else:
-        current, seen = None, set()
-    previous = current
-    for pdf in batches:
-        seen.update(pdf["payload"])
-        best = pdf.sort_values(["event_timestamp", "msg_offset"]).iloc[-1]
-        cand = (
-            best["event_timestamp"], int(best["msg_offset"]), best["customer_id"], float(best["claim_amount"]),
-            best["claim_type"], best["status"],
-        )
-        if current is None or (cand[0], cand[1]) > (current[0], current[1]):
-            current = cand
-    state.update((*current, sorted(seen)))
-    yield pd.DataFrame(
-        {
-            "claim_id": [key[0]],
-            "customer_id": [current[2]],
-            "claim_amount": [current[3]],
-            "claim_type": [current[4]],
-            "claim_status": [current[5]],
-            "status_time": [current[0]],
-            "events": [len(seen)],
-            "status_offset": [current[1]],
-            "had_status": [had],
-            "prev_customer_id": [previous[2] if had else None],
-            "prev_claim_amount": [previous[3] if had else None],
-            "prev_claim_status": [previous[5] if had else None],
-        }
-    )
+CLAIM_STATUS_SCHEMA = "claim_id string, customer_id string, claim_amount double, claim_type string, claim_status string, status_time timestamp"
 
 
-def claim_changes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Per micro-batch, the new status row of every claim with valid events in
-    it, from a state store keyed by claim (one small state per claim: its
-    current event and the distinct payloads seen)."""
+def _claim_events(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     decoded = decode(stream_table(spark, data_dir, "claim_events", files_per_batch), CLAIM_PAYLOAD)
-    valid = decoded.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD), "msg_offset")
-    keyed = valid.withColumn(
-        "payload", F.to_json(F.struct("customer_id", "claim_amount", "claim_type", "status", "event_timestamp"))
-    )
-    return keyed.groupBy("claim_id").applyInPandasWithState(
-        advance_claim, CLAIM_CHANGE_SCHEMA, CLAIM_STATE_SCHEMA, "update", "NoTimeout"
-    )
+    return decoded.where(F.col("_valid")).select(*payload_columns(CLAIM_PAYLOAD, {"status": "claim_status"}), "msg_offset")
+
+
+def _keep_claim_status(events: DataFrame, root: str) -> DataFrame:
+    """The current status of every claim: its event with the greatest event time,
+    ties to the greatest offset, so a late older event never wins."""
+    status = ChangeLog(events.sparkSession, f"{root}/status", CLAIM_STATUS_SCHEMA, ["claim_id"])
+    newest = F.max(F.struct(F.col("event_timestamp").alias("status_time"), "msg_offset", "customer_id", "claim_amount", "claim_type", "claim_status"))
+    _run(events.groupBy("claim_id").agg(newest.alias("_e")).select("claim_id", "_e.*").select(*status.columns), f"{root}/status_query", status)
+    return status.current()
 
 
 def upsert_claim_status_stream(
@@ -162,54 +163,38 @@ def upsert_claim_status_stream(
     """Keep a current-status table per claim from the claim-event stream: the
     valid event with the greatest event time (ties to the greatest offset),
     so a late older event never overwrites a newer status, and the number of
-    distinct valid events. Each micro-batch merges into the state store and
-    appends only the claims it changed."""
+    distinct valid events.
+
+    Two queries share the topic, because they keep different state: one holds each
+    claim's newest event, the other drops re-sent payloads and counts the rest."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/claim_status")
-    changes = ChangeLog(spark, f"{root}/status", CLAIM_CHANGE_SCHEMA)
-    _run(claim_changes(spark, data_dir, files_per_batch), root, lambda b, i: changes.append(i, b), mode="update")
-    return changes.current(["claim_id"]).select(*CLAIM_STATUS_COLUMNS)
+    events = _claim_events(spark, data_dir, files_per_batch)
+    status = _keep_claim_status(events, root)
+    counts = ChangeLog(spark, f"{root}/counts", "claim_id string, events bigint", ["claim_id"])
+    _run(events.drop("msg_offset").dropDuplicates().groupBy("claim_id").agg(F.count("*").alias("events")), f"{root}/counts_query", counts)
+    return status.join(counts.current(), "claim_id")
 
 
 def stream_claims_by_customer(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Running per-customer claim counts, open claims and the total amount of
-    each claim's current event. Each micro-batch turns its claim status
-    changes into per-customer deltas (the new status added, the replaced one
-    taken away) and appends them; totals are the sums of the deltas."""
+    """Per customer: claims, open claims and the total amount of their current
+    events. A claim counts for every customer that its valid messages name, also
+    when a later one moved it to somebody else.
+
+    Each micro-batch updates the claims' current status and appends new pairs of
+    claim and customer; the totals are the sums over both."""
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/claims_by_customer")
-    amount_type = "decimal(38,9)"
-    deltas = AppendTable(
-        spark, f"{root}/deltas", f"customer_id string, claims bigint, open_claims bigint, amount {amount_type}"
-    )
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        is_open = F.coalesce(F.col("claim_status").isin(*OPEN_STATUSES), F.lit(False)).cast("bigint")
-        was_open = F.coalesce(F.col("prev_claim_status").isin(*OPEN_STATUSES), F.lit(False)).cast("bigint")
-        added = batch.select(
-            "customer_id", F.lit(1).cast("bigint").alias("claims"), is_open.alias("open_claims"),
-            F.col("claim_amount").cast(amount_type).alias("amount"),
-        )
-        removed = batch.where(F.col("had_status")).select(
-            F.col("prev_customer_id").alias("customer_id"), F.lit(-1).cast("bigint").alias("claims"),
-            (-was_open).alias("open_claims"), (-F.col("prev_claim_amount").cast(amount_type)).alias("amount"),
-        )
-        per_customer = added.unionByName(removed).groupBy("customer_id").agg(
-            F.sum("claims").alias("claims"), F.sum("open_claims").alias("open_claims"),
-            F.sum("amount").cast(amount_type).alias("amount"),
-        )
-        deltas.append(batch_id, per_customer)
-
-    _run(claim_changes(spark, data_dir, files_per_batch), root, each, mode="update")
-    totals = deltas.read().groupBy("customer_id").agg(
-        F.sum("claims").alias("claims"), F.sum("open_claims").alias("open_claims"), F.sum("amount").alias("amount")
-    )
-    return totals.where(F.col("claims") > 0).select(
-        "customer_id", F.col("claims").cast("bigint").alias("claims"),
-        F.col("open_claims").cast("bigint").alias("open_claims"),
-        F.col("amount").cast("double").alias("latest_amount_total"),
+    events = _claim_events(spark, data_dir, files_per_batch)
+    status = _keep_claim_status(events, root)
+    _run(events.select("claim_id", "customer_id").dropDuplicates(), f"{root}/customers_query", sink_path=f"{root}/customers")
+    named = read_appended(spark, f"{root}/customers", "claim_id string, customer_id string")
+    return named.join(status.drop("customer_id"), "claim_id").groupBy("customer_id").agg(
+        F.count("*").alias("claims"),
+        F.count_if(F.col("claim_status").isin(*OPEN_STATUSES)).alias("open_claims"),
+        F.sum("claim_amount").alias("latest_amount_total"),
     )
 
 
@@ -225,17 +210,16 @@ def push_risk_updates(
     root = root or new_run_dir(spark, "streams/risk_push")
     schema = TABLE_DDL["customer_risk_metrics"]
     columns = spark.createDataFrame([], schema).columns
-    history = AppendTable(spark, f"{root}/history", schema)
-    changes = ChangeLog(spark, f"{root}/snapshot", schema)
+    changes = ChangeLog(spark, f"{root}/snapshot", schema, ["customer_id"])
     pushed = stream_table(spark, data_dir, "customer_risk_metrics", files_per_batch)
 
-    _run(pushed, f"{root}/history_query", lambda b, i: history.append(i, b))
+    _run(pushed, f"{root}/history_query", sink_path=f"{root}/history")
     rest = [c for c in columns if c not in ("customer_id", "event_timestamp", "created_at")]
     newest = pushed.groupBy("customer_id").agg(
         F.max(F.struct("event_timestamp", "created_at", *rest)).alias("_row")
     ).select("customer_id", *[F.col("_row")[c].alias(c) for c in columns if c != "customer_id"])
-    _run(newest, f"{root}/snapshot_query", lambda b, i: changes.append(i, b), mode="update")
-    return changes.current(["customer_id"])
+    _run(newest, f"{root}/snapshot_query", changes)
+    return changes.current()
 
 
 def push_transaction_updates(
@@ -248,11 +232,10 @@ def push_transaction_updates(
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/transaction_push")
     schema = "customer_id string, transaction_id string, amount decimal(15,2), event_timestamp timestamp, transactions_pushed bigint"
-    history = AppendTable(spark, f"{root}/history", TABLE_DDL["transactions"])
-    changes = ChangeLog(spark, f"{root}/snapshot", schema)
+    changes = ChangeLog(spark, f"{root}/snapshot", schema, ["customer_id"])
     pushed = stream_table(spark, data_dir, "transactions", files_per_batch)
 
-    _run(pushed, f"{root}/history_query", lambda b, i: history.append(i, b))
+    _run(pushed, f"{root}/history_query", sink_path=f"{root}/history")
     latest = (
         pushed.dropDuplicates(["transaction_id"])
         .groupBy("customer_id")
@@ -262,8 +245,8 @@ def push_transaction_updates(
             F.col("c.event_timestamp").alias("event_timestamp"), F.col("n").alias("transactions_pushed"),
         )
     )
-    _run(latest, f"{root}/snapshot_query", lambda b, i: changes.append(i, b), mode="update")
-    return changes.current(["customer_id"])
+    _run(latest, f"{root}/snapshot_query", changes)
+    return changes.current()
 
 
 def stream_transaction_windows(
@@ -302,7 +285,7 @@ def stream_latency_by_service(
     use_utc(spark)
     root = root or new_run_dir(spark, "streams/latency")
     schema = "feature_service string, window_start timestamp, requests bigint, successes bigint, mean_latency_ms double"
-    changes = ChangeLog(spark, f"{root}/table", schema)
+    changes = ChangeLog(spark, f"{root}/table", schema, ["feature_service", "window_start"])
     log = stream_table(spark, data_dir, "feature_request_log", files_per_batch)
     ok = F.coalesce(F.col("success"), F.lit(False)) & F.col("latency_ms").isNotNull()
     agg = log.groupBy("feature_service", F.window("request_timestamp", "5 minutes").alias("w")).agg(
@@ -310,8 +293,8 @@ def stream_latency_by_service(
         F.count_if(ok).alias("successes"),
         F.avg(F.when(ok, F.col("latency_ms"))).alias("mean_latency_ms"),
     ).select("feature_service", F.col("w.start").alias("window_start"), "requests", "successes", "mean_latency_ms")
-    _run(agg, root, lambda b, i: changes.append(i, b), mode="update")
-    return changes.current(["feature_service", "window_start"])
+    _run(agg, root, changes)
+    return changes.current()
 
 
 def stream_trailing_transaction_totals(

@@ -3,7 +3,7 @@ processed (batch form of the same rules)."""
 
 from __future__ import annotations
 
-from riskloom.plans.features_sql import RISK_REST, _newest
+from riskloom.plans.features_sql import CONSOLIDATE_CUSTOMER_VIEW_SQL, RISK_REST, _newest
 
 _TIME_TEXT = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$|^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$'"
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
@@ -16,14 +16,14 @@ def _decoded(table: str, fields: tuple[tuple[str, str], ...]) -> str:
         t = f"TRY(json_type(msg_value, '$.{name}'))"
         checks.append(f"{t} IN {_NUMBER}" if kind == "number" else f"{t} = 'VARCHAR'")
         if name == "event_timestamp":
-            text = f"(msg_value ->> '$.{name}')"
+            text = f"TRY(msg_value ->> '$.{name}')"
             values.append(
                 f"CASE WHEN regexp_matches({text}, {_TIME_TEXT}) THEN TRY_CAST({text} AS TIMESTAMPTZ) END AS event_timestamp"
             )
         elif kind == "number":
-            values.append(f"TRY_CAST(msg_value ->> '$.{name}' AS DOUBLE) AS {name}")
+            values.append(f"TRY(CAST(msg_value ->> '$.{name}' AS DOUBLE)) AS {name}")
         else:
-            values.append(f"msg_value ->> '$.{name}' AS {name}")
+            values.append(f"TRY(msg_value ->> '$.{name}') AS {name}")
     ok = " AND ".join(checks)
     return f"""d AS (
   SELECT msg_offset, {', '.join(values)},
@@ -65,10 +65,20 @@ _STATUS = f"""{_CLAIM}, st AS (
 
 UPSERT_CLAIM_STATUS_STREAM_SQL = f"WITH {_STATUS} SELECT * FROM st"
 
-STREAM_CLAIMS_BY_CUSTOMER_SQL = f"""WITH {_STATUS}
-SELECT customer_id, count(*) AS claims, count(*) FILTER (WHERE claim_status IN ('Pending', 'Under Review')) AS open_claims,
+STREAM_CLAIMS_BY_CUSTOMER_SQL = f"""WITH {_STATUS}, named AS (SELECT DISTINCT claim_id, customer_id FROM ok)
+SELECT named.customer_id, count(*) AS claims, count(*) FILTER (WHERE claim_status IN ('Pending', 'Under Review')) AS open_claims,
   sum(claim_amount) AS latest_amount_total
-FROM st GROUP BY customer_id"""
+FROM named JOIN st USING (claim_id) GROUP BY named.customer_id"""
+
+ENRICH_TRANSACTION_STREAM_SQL = f"""WITH {_TX}, message AS (
+  SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY msg_offset) = 1
+), view AS ({CONSOLIDATE_CUSTOMER_VIEW_SQL}), bought AS (
+  SELECT DISTINCT ON (transaction_id) customer_id, amount FROM transactions
+  WHERE transaction_type = 'Purchase' AND event_timestamp < TIMESTAMPTZ '2026-06-30 00:00:00+00'
+), usual AS (SELECT customer_id, sum(amount)::DOUBLE / count(amount) AS usual_purchase FROM bought WHERE amount IS NOT NULL GROUP BY customer_id)
+SELECT transaction_id, message.customer_id, message.amount, message.event_timestamp, fraud_risk_score, risk_segment,
+  usual_purchase, CASE WHEN usual_purchase <> 0 THEN message.amount / usual_purchase END AS amount_ratio
+FROM message LEFT JOIN view USING (customer_id) LEFT JOIN usual USING (customer_id)"""
 
 PUSH_RISK_UPDATES_SQL = _newest("customer_risk_metrics", RISK_REST, "TRUE")
 

@@ -1,112 +1,67 @@
-"""Exactly-once sinks for ``foreachBatch`` on plain Parquet.
+"""Tables kept by streaming jobs on plain Parquet.
 
-Each micro-batch's output is written to a new folder and then recorded in a
-commit log under its batch id. A replayed batch id finds its entry and does
-nothing, and a batch that stopped before its entry is redone into a fresh
-folder; readers only follow logged folders. No folder is ever overwritten or
-deleted.
+Histories and quarantines only grow, so Spark's own file sink writes them, exactly
+once; :func:`read_appended` reads them back.
 
-* :class:`AppendTable` holds append-only data (histories, quarantines).
-* :class:`ChangeLog` holds the changed rows of a keyed table whose current
-  rows live in Spark's state store; readers take each key's latest change.
+A keyed table changes. Its current rows live in Spark's state store, and each
+micro-batch passes on the keys it touched. :class:`ChangeLog` stores those.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: Micro-batches whose changes are read together before they are merged.
+MERGE_EVERY = 100
 
-class _CommitLog:
-    """The commit log of one sink. A sink has a single writer (its streaming
-    query), so the log is read from storage once and then kept current as
-    batches commit."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._committed: dict[int, str] | None = None
-
-    def entries(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema("batch_id bigint, path string")
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_commits")
-            )
-        except AnalysisException:
-            return None
 
-    def committed(self) -> dict[int, str]:
-        """Batch id to folder; one folder per batch. The log holds one small
-        entry per micro-batch, so it is read to the driver whole."""
-        if self._committed is None:
-            entries = self.entries()
-            rows = [] if entries is None else entries.groupBy("batch_id").agg(F.min("path").alias("path")).collect()
-            self._committed = {r["batch_id"]: r["path"] for r in rows}
-        return dict(self._committed)
-
-    def write(self, batch_id: int, df: DataFrame) -> str:
-        path = f"{self.root}/data/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(path).alias("path"))
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        if self._committed is not None:
-            self._committed.setdefault(batch_id, path)
-        return path
-
-
-class AppendTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.log = _CommitLog(spark, root)
-        self.spark = spark
-        self.schema = schema
-        self.columns = spark.createDataFrame([], schema).columns
-
-    def has(self, batch_id: int) -> bool:
-        return batch_id in self.log.committed()
-
-    def append(self, batch_id: int, df: DataFrame) -> bool:
-        """Append ``df`` as batch ``batch_id`` unless already committed."""
-        if self.has(batch_id):
-            return False
-        self.log.write(batch_id, df)
-        return True
-
-    def read(self) -> DataFrame:
-        return self.read_before(None)
-
-    def read_before(self, batch_id: int | None) -> DataFrame:
-        """Rows of every committed batch (before ``batch_id`` when given), so a
-        replayed batch sees exactly what it saw the first time."""
-        paths = [p for b, p in self.log.committed().items() if batch_id is None or b < batch_id]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a file sink, or none before its first micro-batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 class ChangeLog:
-    """Changed rows of a keyed table, appended per micro-batch.
+    """Changed rows of a keyed table, appended with the id of their micro-batch.
 
-    A stateful streaming aggregation keeps the current row of every key in
-    Spark's state store and emits, per micro-batch, only the keys it touched;
-    each batch's output is appended here with its batch id. The current table
-    is the row of each key from its latest batch, so a micro-batch costs what
-    it changes, not the size of the table.
+    The table is each key's row of the latest batch. A batch that is replayed after
+    a failure brings the same rows under the same id, so writing it twice changes
+    nothing, and no record of finished batches is needed.
+
+    Batches are grouped in spans of ``MERGE_EVERY``. The first batch of a span
+    writes the table as it stands before it, then notes the span; readers take that
+    table and the changes of its span. What a reader merges therefore stays bounded
+    however long the stream runs. Folders of earlier spans are no longer read and
+    may be archived.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.table = AppendTable(spark, root, f"{schema}, _batch bigint")
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str], merge_every: int = MERGE_EVERY):
+        self.spark, self.root, self.keys, self.merge_every = spark, root.rstrip("/"), keys, merge_every
+        self.schema = f"{schema}, _batch bigint"
         self.columns = spark.createDataFrame([], schema).columns
 
-    def append(self, batch_id: int, changes: DataFrame) -> bool:
-        return self.table.append(batch_id, changes.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-
-    def current(self, keys: list[str]) -> DataFrame:
-        rows = self.table.read()
-        rest = [c for c in self.columns if c not in keys]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_batch").alias("_row"))
-        return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*self.columns)
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the rows that micro-batch ``batch_id`` changed."""
+        span = batch_id // self.merge_every
+        if span and batch_id % self.merge_every == 0:
+            self._latest(span - 1).write.mode("append").parquet(f"{self.root}/tables/{span}")
+            self.spark.range(1).select(F.lit(span).alias("span")).coalesce(1).write.mode("append").json(f"{self.root}/spans")
+        changes.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{self.root}/changes/{span}")
+
+    def _latest(self, span: int) -> DataFrame:
+        rows = [read_appended(self.spark, f"{self.root}/{part}/{span}", self.schema) for part in ("tables", "changes")]
+        rest = [c for c in (*self.columns, "_batch") if c not in self.keys]
+        newest = rows[0].unionByName(rows[1]).groupBy(*self.keys).agg(F.max_by(F.struct(*rest), "_batch").alias("_row"))
+        return newest.select(*self.keys, "_row.*").select(*self.columns, "_batch")
+
+    def current(self) -> DataFrame:
+        """The table after the last finished micro-batch."""
+        try:
+            span = self.spark.read.schema("span int").json(f"{self.root}/spans").agg(F.max("span")).first()[0] or 0
+        except AnalysisException:
+            span = 0
+        return self._latest(span).select(*self.columns)
