@@ -48,3 +48,8 @@ def product_code_prefix(policy_type: Column) -> Column:
 def days_before(as_of: Column, days: Column) -> Column:
     """The date ``days`` before ``as_of``, as ``yyyy-MM-dd`` text."""
     return F.date_format(F.date_sub(as_of, days.cast("int")), "yyyy-MM-dd")
+
+
+def date_after(start: Column, days: Column) -> Column:
+    """The date ``days`` after ``start``, as ``yyyy-MM-dd`` text."""
+    return F.date_format(F.date_add(start, days.cast("int")), "yyyy-MM-dd")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import tiers
 from riskloom.functions.keys import customer_key_well_formed, customer_number
 from riskloom.functions.rating import price
+from riskloom.operators.drift import population_stability
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.prefix import as_of_totals
 from riskloom.operators.latest import fresh
@@ -287,6 +288,14 @@ def snapshot_changes(
     return differing_customers(*versions)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, before: str = "2026-06-15 00:00:00", after: str = AS_OF) -> DataFrame:
+    """How far each served feature's distribution has moved between two
+    snapshots, with the share of customers who lack it in either."""
+    use_utc(spark)
+    views = [customer_view(spark, data_dir, VIEW_FIELD_NAMES, as_of=as_of) for as_of in (before, after)]
+    return population_stability(*views, list(VIEW_FIELD_NAMES))
+
+
 def differing_customers(old: DataFrame, new: DataFrame) -> DataFrame:
     """Customers of the view ``new`` that ``old`` lacks or holds with other values."""
     old = old.select("customer_id", F.struct(*VIEW_FIELD_NAMES).alias("_old"))
