@@ -9,14 +9,16 @@ pieces travel, never texts or tokens.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,21 @@ def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}, special
 
 
+def text_encoder(ranks: dict[bytes, int], special: dict[str, int], spec: str) -> Callable[[str], list[int]]:
+    """The token ids of a text by ``tiktoken``, or by the several times slower
+    ``tokenizers`` where white space is so long that the former gives up."""
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    patient = functools.cache(lambda: tokenizers.Tokenizer.from_str(spec))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return patient().encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each item: longest first, into the fullest bin it fits."""
     bins, free, at_free, opened = np.zeros(len(lengths), np.int64), 0, [[] for _ in range(capacity + 1)], 0
@@ -79,8 +96,7 @@ def _pack(lengths: np.ndarray, pieces: pa.ListArray, capacity: int) -> pa.Record
 
 def _tokenize(sent, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, special = sent.value
-        encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        encode = text_encoder(*sent.value)
         columns = tuple([] for _ in _PIECE)
 
         def packed() -> pa.RecordBatch:
@@ -92,7 +108,7 @@ def _tokenize(sent, capacity: int, end_id: int):
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 # Only the first piece of a long document may be short.
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -131,7 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    sent = spark.sparkContext.broadcast(load_vocabulary(tokenizer))
+    with open(tokenizer, encoding="utf-8") as file:
+        sent = spark.sparkContext.broadcast((*load_vocabulary(tokenizer), file.read()))
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     bins = rows.mapInArrow(_tokenize(sent, capacity, end_id), BIN).checkpoint()
     under = F.col("length") <= capacity - NEARLY_FULL

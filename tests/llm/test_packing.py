@@ -51,6 +51,12 @@ def test_round_trip_with_odd_texts(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).collect() == []
 
 
+def test_very_long_runs(spark, tokenizer):
+    texts = dict(enumerate(c * 1_000_000 for c in (" ", "\n", "a")))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    check(pack_documents(docs, tokenizer).collect(), texts, tokenizer, 2048)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=200))
 def test_best_fit_respects_capacity(lengths):
