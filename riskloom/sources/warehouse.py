@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import new_run_dir, shared_dir
 
+#: Stored bytes of a bucket, about.
+BUCKET_BYTES = 128 * 2**20
+
 
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create ``database`` if missing, located under the shared folder."""
@@ -19,6 +22,13 @@ def ensure_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/warehouse/{database}.db'")
 
 
+def bucket_count(df: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for a table of ``df``'s estimated size. Powers of two, so that Spark
+    can join tables of different sizes bucket by bucket."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return 1 << max(0, -(-size // bucket_bytes) - 1).bit_length()
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,
@@ -29,8 +39,8 @@ def replace_table(
 ) -> str:
     """Drop ``table`` if it exists and recreate it from ``df`` in a new folder.
 
-    With ``bucket_key`` the rows are hash-bucketed into ``buckets`` files by
-    that key (so later joins and aggregations on it need no shuffle) and
+    With ``bucket_key`` the rows are hash-bucketed into ``buckets`` files (by
+    default as many as the table's size asks for) by that key (so later joins and aggregations on it need no shuffle) and
     sorted by ``sort_by`` within each bucket. The rows are shuffled into the
     buckets first so each task writes one file per bucket it owns.
     """
@@ -39,7 +49,7 @@ def replace_table(
     writer_df = df
     writer = None
     if bucket_key is not None:
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = buckets or bucket_count(df)
         writer_df = df.repartition(n, bucket_key)
         if sort_by:
             writer_df = writer_df.sortWithinPartitions(*sort_by)

@@ -1,9 +1,12 @@
 """Table jobs agree with their DuckDB statements, and sinks round-trip."""
 
+import os
+
 import pytest
 
 from riskloom.plans import tables, tables_sql
 from riskloom.sources.tables import SchemaMismatch, read_table
+from riskloom.sources.warehouse import bucket_count
 from tests.support import assert_same_rows, duck
 
 CASES = [
@@ -33,6 +36,19 @@ def test_keyed_tables_are_bucketed(spark, odd):
     assert "event_timestamp" in detail["Sort Columns"]
 
 
+def test_buckets_follow_the_size(spark, odd):
+    rows = read_table(spark, odd, "transactions")
+    size = os.path.getsize(f"{odd}/transactions.parquet")
+    assert bucket_count(rows) == 1
+    assert [bucket_count(rows, size // n + 1) for n in (1, 2, 3, 8, 9)] == [1, 2, 4, 8, 16]
+
+
+def test_inserted_rows_are_read_back_in_parallel(spark, odd):
+    back = tables.batch_insert(spark, odd, rows_per_read=100)
+    assert back.rdd.getNumPartitions() > 4
+    assert_same_rows(back, duck(odd), tables_sql.BATCH_INSERT_SQL)
+
+
 def test_request_log_appends(spark, odd):
     first = tables.write_request_log(spark, odd, table="logs_a.feature_logs_underwriting").count()
     tables.write_request_log(spark, odd, table="logs_a.feature_logs_underwriting")
