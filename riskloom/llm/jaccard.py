@@ -256,10 +256,11 @@ def _shingles(n: int):
 def _blocks(entries: DataFrame) -> DataFrame:
     """(block, doc_id) rows: a bucket of up to ``BLOCK`` documents is one block;
     a larger one is cut, and every two of its cuts make a block."""
-    cuts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("cuts"))
+    # Few buckets are large, so the others' documents need not move to learn their number of cuts.
+    large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("cuts")).where("cuts > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
     other = F.explode(F.when(F.col("cuts") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    split = entries.join(cuts, "bucket").withColumn("own", own).withColumn("other", other)
+    split = entries.join(large, "bucket", "left").fillna(1, "cuts").withColumn("own", own).withColumn("other", other)
     # With more than one cut, a block joins two different cuts, which also covers the pairs inside each.
     return split.where("cuts = 1 OR own != other").select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "doc_id"
@@ -296,11 +297,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     packed = texts.mapInArrow(_route(n, percent, parts), "part long, keys binary, docs binary")
     met = packed.repartition(parts, "part").mapInArrow(_buckets, "docs array<long>")
     # Near copies share many cells, so what meets the same smallest document is one bucket.
-    entries = met.select(F.array_min("docs").alias("bucket"), F.explode("docs").alias("doc_id")).distinct().checkpoint()
+    entries = met.select(F.array_min("docs").alias("bucket"), F.explode("docs").alias("doc_id")).distinct()
+    # Copies of one text are connected by their class, and its smallest document stands for
+    # all of them, but for an id that holds other texts too.
+    known = copies.groupBy("doc_id").agg(F.min("class_id").alias("component_id"), F.max("class_id").alias("last"))
+    copied = known.where("component_id = last AND component_id != doc_id").select("doc_id", F.col("component_id").alias("first")).checkpoint()
+    for column in ("doc_id", "bucket"):
+        first = copied.withColumnRenamed("doc_id", column)
+        entries = entries.join(first, column, "left").withColumn(column, F.coalesce("first", column)).drop("first")
+    entries = entries.distinct().checkpoint()
 
     facts = filled.select("doc_id", "n_shingles", "groups").distinct()
-    # Copies of one text are connected by their class, so pairs among them need no look.
-    known = copies.groupBy("doc_id").agg(F.min("class_id").alias("component_id"))
+    known = known.drop("last")
     labelled = _blocks(entries).join(facts.join(known, "doc_id"), "doc_id")
     rows = labelled.groupBy("block").agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "groups")).alias("items"))
     possible = rows.mapInArrow(_possible(percent), "block long, doc_id long, component_id long").checkpoint()
