@@ -29,11 +29,17 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """The texts, with each whole row beside its text, so that columns which an
+    operator adds can't replace the document's own."""
+    return docs.select("text", F.struct(*docs.columns).alias("_row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that the lexicon learned from ``labels`` finds toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = score_toxicity(docs, learn_lexicon(labelled_texts(docs, labels)))
-    return scored.where("predicted = 0").select(*docs.columns)
+    scored = score_toxicity(_carried(docs), learn_lexicon(labelled_texts(docs, labels)))
+    return scored.where("predicted = 0").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,10 +59,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts; ``n_chars`` follows the new text."""
-    text = redact(F.col("text"), F.col("secret_spans"))
-    found = find_secrets(docs).withColumn("text", text)
-    changed = F.when(F.size("secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", changed).select(*docs.columns)
+    found = find_secrets(_carried(docs)).withColumn("text", redact(F.col("text"), F.col("secret_spans")))
+    size = F.when(F.size("secret_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("_row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": size}
+    return found.select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

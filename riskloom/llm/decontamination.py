@@ -93,6 +93,12 @@ def _surroundings(sent, bits: int):
     return run
 
 
+def _reach(length: int, similarity: float) -> int:
+    """Words that an alignment with an item of ``length`` words can span: beside its
+    own, a copy has room for as many added ones as the similarity allows."""
+    return length + int(MATCH * (1 - similarity) * length / GAP)
+
+
 def _groups(at: np.ndarray, reach: int) -> list[np.ndarray]:
     """Sorted places of hits, split where passages with ``reach`` more words on either side don't touch."""
     return np.split(at, np.flatnonzero(np.diff(at) > 2 * reach + SEED_WORDS) + 1)
@@ -117,8 +123,7 @@ def _frequent_copies(own: np.ndarray, seeds: np.ndarray, frequent: Frequent, sim
     new = np.flatnonzero(np.diff(of, prepend=-1))
     for place, hits in zip(of[new], np.split(at, new[1:])):
         item = frequent.items[place]
-        # Beside its own words, a copy has room for as many added ones as the similarity allows.
-        reach = len(item) + int(MATCH * (1 - similarity) * len(item) / GAP)
+        reach = _reach(len(item), similarity)
         for group in _groups(hits, reach):
             start = max(int(group[0]) - reach, 0)
             passage = own[start : group[-1] + SEED_WORDS + reach]
@@ -240,7 +245,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     known = known.groupBy("item").agg(F.min("item_id").alias("item_id"), F.first("seeds").alias("seeds")).where("size(seeds) > 0")
     known = known.withColumn("item_key", F.xxhash64("item")).checkpoint()
     seeds = known.select(F.explode("seeds").alias("seed"), "item_key")
-    count, reach = known.agg(F.coalesce(F.sum(F.size("seeds")), F.lit(0)), F.coalesce(F.max(F.size("item")), F.lit(0))).first()
+    count, longest = known.agg(F.coalesce(F.sum(F.size("seeds")), F.lit(0)), F.coalesce(F.max(F.size("item")), F.lit(0))).first()
     bits = 2**15
     while bits < min(count * BITS_PER_SEED, MOST_BITS):
         bits *= 2
@@ -255,7 +260,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     # Only rare seeds call for passages, so the second scan writes few of them.
     searched = texts.mapInArrow(
-        _passages(_send_bitmap(rare, bits), bits, reach, frequent, similarity),
+        _passages(_send_bitmap(rare, bits), bits, _reach(longest, similarity), frequent, similarity),
         "doc_id long, start long, passage array<long>, hits array<long>, item_key long, similarity double, end_word long",
     ).withColumn("passage_key", F.xxhash64("doc_id", "start", "passage")).checkpoint()
     passages = searched.where("passage IS NOT NULL").select("passage_key", "doc_id", "start", "passage", "hits")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,14 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+#: Hosts and pages that hold no text worth keeping, for URLs without a rule: advertising and
+#: tracking, link farms, gambling and adult sites, accounts, baskets, searches and downloads.
+UNWANTED = (
+    "*.ad.", "*.ads.", "*.ads-", "*.adserver", "*.banner", "*.track.", "*.tracker", "*.tracking", "*-track.", "*.spam", "*.linkfarm",
+    "*.casino", "*.poker", "*.porn", "*.sex.", "*.xxx.",
+    "*/login", "*/signin", "*/signup", "*/register", "*/logout", "*/account", "*/cart", "*/checkout", "*/search", "*/wp-admin", "*/cgi-bin/",
+    "*/*.exe", "*/*.zip", "*/*.iso", "*/*.apk", "*/*.mp4", "*/*.jpg", "*/*.png", "*/*.css", "*/*.js",
+)
 
 
 class GlobSet:
@@ -107,34 +115,40 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.when(start > 0, lower).otherwise(""), F.when(start > 0, path).otherwise("")
 
 
-def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, default: str = "allow", id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: tuple[Rule, ...] = RULES, unwanted: tuple[str, ...] = UNWANTED, default: str = "allow", id_col: str = "page_id", url_col: str = "url"
+) -> DataFrame:
     """Judge every URL by the longest rule that fits its host and path.
 
     A rule fits its own host and all subdomains, for paths that start with the
-    rule's. Among rules of equal length the earlier one wins. Null, empty or
-    malformed URLs have an empty host and path; they, and URLs that no rule
-    fits, get ``default`` with a null rule. Every input row is returned.
+    rule's. Among rules of equal length the earlier one wins. URLs that no rule
+    fits are blocked if an ``unwanted`` glob does; its text is ``.host/path``, in
+    which ``*`` doesn't cross a slash. All others get ``default``, and so do null,
+    empty or malformed URLs, whose host and path are empty. Every input row is returned.
 
     Returns the id, ``host``, ``path``, ``rule`` (host and path of the rule
-    that decided) and ``verdict``.
+    that decided, else null) and ``verdict``.
     """
     ranked = sorted(rules, key=lambda r: -len(r.host + r.path))
-    # The text read is ".host/path": a leading wildcard covers subdomains and cannot leave the host.
-    automaton = GlobSet([f"*.{r.host}{r.path}" for r in ranked])
-    names = np.array([*(r.host + r.path for r in ranked), None], object)
-    verdicts = np.array([*(r.verdict for r in ranked), default], object)
-
-    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                fits = automaton.matches(("." + frame["host"] + frame["path"]).tolist())
-                first = np.where(fits.any(1), fits.argmax(1), len(ranked)) if len(ranked) else np.zeros(len(frame), int)
-                yield frame.assign(rule=names[first], verdict=verdicts[first])
+    # A leading wildcard covers subdomains and cannot leave the host.
+    automaton = GlobSet([*(f"*.{r.host}{r.path}" for r in ranked), *unwanted])
+    names = np.array([*(r.host + r.path for r in ranked), None, None], object)
+    verdicts = np.array([*(r.verdict for r in ranked), "block", default], object)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [f".{host}{path}" for host, path in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            found = automaton.matches(texts)
+            # The rules by length, then whether any glob fits, then everything else.
+            fits = np.column_stack([found[:, : len(ranked)], found[:, len(ranked) :].any(1), np.ones(len(texts), bool)])
+            first = fits.argmax(1)
+            decided = [pa.array(of[first].tolist(), pa.string()) for of in (names, verdicts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *decided], names=[id_col, "host", "path", "rule", "verdict"])
 
     host, path = host_and_path(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     kind = parts.schema[0].dataType.simpleString()
-    return parts.mapInPandas(judge, f"`{id_col}` {kind}, host string, path string, rule string, verdict string")
+    return parts.mapInArrow(judge, f"`{id_col}` {kind}, host string, path string, rule string, verdict string")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

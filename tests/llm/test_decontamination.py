@@ -61,6 +61,38 @@ def test_finds_every_edited_copy_of_an_item_that_leaked_often(spark):
     assert all(r.similarity >= 0.5 and 15 <= r.first_word < r.end_word <= 61 for r in found)
 
 
+def test_matches_an_alignment_of_every_pair(spark):
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(400)]
+    items = {i: rng.sample(words, rng.choice([8, 40])) for i in range(12)}
+
+    def edited(item):
+        out = []
+        for w in item:
+            kind = rng.random() * rng.choice([1, 3])
+            out += [] if kind < 0.1 else [rng.choice(words)] if kind < 0.2 else [w, rng.choice(words)] if kind < 0.6 else [w]
+        return out
+
+    docs = {i: rng.choices(words, k=60) + edited(items[i % 12]) + rng.choices(words, k=60) for i in range(240)}
+    # A word after all but two of the item's words: as long as a copy can get.
+    docs[300] = [x for i, w in enumerate(items[next(i for i in items if len(items[i]) == 40)]) for x in ([w] if i in (37, 38) else [w, "added"])]
+    number = {w: i for i, w in enumerate([*words, "added"])}
+    want = set()
+    for d, text in docs.items():
+        seeds = set(zip(text, text[1:], text[2:]))
+        for i, item in items.items():
+            if seeds & set(zip(item, item[1:], item[2:])):
+                score = align(np.array([number[w] for w in item]), np.array([number[w] for w in text]))[0]
+                want |= {(d, i)} if score >= len(item) else set()
+    assert (300, next(i for i in items if len(items[i]) == 40)) in want and len(want) > 100
+    frame = spark.createDataFrame([(d, " ".join(t)) for d, t in docs.items()], "doc_id int, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame, bench).collect()} == want
+    # Other items, longer or not, change nothing for one.
+    for i in (0, next(i for i in items if len(items[i]) == 40)):
+        assert {(r.doc_id, r.item_id) for r in find_leaks(frame, bench.where(f"item_id = {i}")).collect()} == {w for w in want if w[1] == i}
+
+
 def test_whole_table_finds_every_exact_copy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect()

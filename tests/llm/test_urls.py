@@ -3,7 +3,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.urls import RULES, GlobSet, Rule, filter_urls, page_verdicts
+from riskloom.llm.urls import RULES, UNWANTED, GlobSet, Rule, filter_urls, page_verdicts
 
 
 def judge(url, rules=RULES):
@@ -14,13 +14,15 @@ def judge(url, rules=RULES):
         host = "".join(c.lower() if c.isascii() else c for c in host)
     fits = [r for r in rules if ("." + host).endswith("." + r.host) and path.startswith(r.path)]
     best = max(fits, key=lambda r: len(r.host + r.path), default=None)
-    return host, path, best and best.host + best.path, best.verdict if best else "allow"
+    junk = any(re.match(re.escape(g).replace(r"\*", "[^/]*"), f".{host}{path}") for g in UNWANTED)
+    return host, path, best and best.host + best.path, best.verdict if best else "block" if junk else "allow"
 
 
 URLS = [
     None, "", "no scheme", "http://", "http://org", "http://ORG/", "https://a.b.example.org/es/1", "http://example.org/en/12",
     "http://badexample.org/en/12", "http://x.com/de/?q=/fr/", "http://x.com/fr#a", "http://x.com/.example.org/es/", "http://com/de/",
     "http://x.com?u=http://example.org/es/", "http://é.org/é", "http://example.org/en/1" + "9" * 5000, "//org/://com/de/x", "http://a.org\n/x",
+    "http://Ads.x.net/en/", "http://adsl.x.net/en/", "https://spam-farm.example.net/", "http://x.net/Login", "http://x.net/login?next=/", "http://x.net/a/b.exe", "http://x.net/b.exe",
 ]
 
 
@@ -31,6 +33,12 @@ def test_verdicts(spark):
     assert filter_urls(spark.createDataFrame([], "page_id int, url string")).collect() == []
 
 
+def test_large_ids_survive_beside_null_ones(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3]
+    got = filter_urls(spark.createDataFrame([(i, "http://x.net/") for i in ids], "page_id long, url string").coalesce(1)).collect()
+    assert [r["page_id"] for r in got] == ids
+
+
 def test_many_rules_span_several_words(spark):
     rules = tuple(Rule("block" if i % 2 else "allow", f"h{i}.example.net", f"/{'p' * (i % 7)}") for i in range(60))
     urls = [f"http://www.h{i}.example.net/{'p' * (i % 5)}/x" for i in range(70)]
