@@ -24,6 +24,8 @@ from riskloom.session import shared_dir
 
 #: Bytes of query vectors that are broadcast at a time; more queries take more turns.
 QUERY_BYTES = 16 * 2**20
+#: Queries at a time, which bounds a task's histograms and, with ``ROWS``, its score matrix.
+QUERIES = 1024
 SLICES = 2048
 #: Rows scored at a time, which bounds a task's score matrix.
 ROWS = 2048
@@ -124,7 +126,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
         width = widths["width"]
         clean = clean.where(F.size("v") == width)
         asking = clean.where("asks").select("vec_id", "v")
-        turns = -(-asking.count() * width * 8 // QUERY_BYTES)
+        asked = asking.count()
+        turns = max(-(-asked * width * 8 // QUERY_BYTES), -(-asked // QUERIES))
         norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, v: total + v.cast("double") * v))
         peak = clean.agg(F.max(norm)).first()[0]
         for turn in range(turns):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -116,8 +117,8 @@ def learn_lexicon(labelled: DataFrame, rows: int = TRAINING_ROWS, text_col: str
     """Entries and weights from ``labelled`` texts (label 1 or 0; rows without
     text or label teach nothing). Of the copies and near copies of a text with
     the same label, one is learned from. ``rows`` bounds the different texts
-    used, about. The result is a few hundred entries at most; without both
-    labels it is empty."""
+    used, about, and so the entries, each of which needs ``CONTEXTS`` contexts in
+    them. Without both labels the result is empty."""
     spark = labelled.sparkSession
     shared_dir(spark)
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
@@ -144,12 +145,14 @@ def learn_lexicon(labelled: DataFrame, rows: int = TRAINING_ROWS, text_col: str
         .withColumn("weight", F.log(F.col("toxic") / counts[1]) - F.log((F.col("clean") + 0.5) / counts[0]))
         .where(F.col("weight") >= WEIGHT)
     )
-    found = {r["entry"]: r for r in table.orderBy(F.desc("weight"), "entry").limit(5000).collect()}
+    found = {r["entry"]: r for r in table.orderBy("entry").collect()}
+    names = sorted(found)
     chosen = {}
     # A beginning stands for the longer entries under it, unless one of them has nearly all of its contexts.
     for entry in sorted(found, key=len):
-        longer = max((r["contexts"] for e, r in found.items() if e != entry and e.startswith(entry)), default=0)
-        if longer < 0.9 * found[entry]["contexts"] and not any(entry.startswith(c) for c in chosen):
+        under = names[bisect_left(names, entry) + 1 : bisect_left(names, entry + chr(0x10FFFF))]
+        longer = max((found[e]["contexts"] for e in under), default=0)
+        if longer < 0.9 * found[entry]["contexts"] and not any(entry[:n] in chosen for n in range(len(entry))):
             chosen[entry] = min(found[entry]["weight"], 8.0)
     return chosen
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from riskloom.llm import topk
 from riskloom.llm.topk import nearest_vectors, top_k
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -32,6 +33,14 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark):
     assert sorted(map(tuple, got)) == brute_force(rows, lambda i: i % 20 == 0, 7)
 
 
+def test_more_queries_than_fit_one_turn(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERIES", 8)
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(np.float32(x)) for x in rng.normal(size=4)], "x") for i in range(60)]
+    got = top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 3 == 0, k=4).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, lambda i: i % 3 == 0, 4)
+
+
 def test_large_components_stay_exact(spark):
     rows = [(i, [float(2**20 + i), -float(2**18 * i), 1.0], "x") for i in range(40)]
     got = top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") < 3, k=5).collect()
