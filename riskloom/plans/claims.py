@@ -204,8 +204,10 @@ def claims_triage(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
     claims = _claims(spark, data_dir).select(
         "claim_id", "customer_id", "provider_id", "claim_status", "fraud_score", "event_timestamp"
     )
-    ranked = count_earlier(claims, "customer_id", "event_timestamp", "claim_id", out="prior_claims")
-    open_claims = ranked.where(F.col("claim_status").isin(*OPEN_STATUSES))
+    open_claims = count_earlier(
+        claims, "customer_id", "event_timestamp", "claim_id", out="prior_claims",
+        asked=F.col("claim_status").isin(*OPEN_STATUSES),
+    )
     providers = read_table(spark, data_dir, "provider_network").select(
         "provider_id",
         F.col("suspended_flag").alias("provider_suspended"),

@@ -162,6 +162,8 @@ def test_count_earlier_and_previous(spark):
     rows = [(rng.choice(["hot", "hot", "hot", "x", "y"]), T0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 20)), f"id{i:04d}") for i in range(500)]
     df = spark.createDataFrame(rows, "k string, ts timestamp, id string")
     earlier = {r["id"]: r["n"] for r in count_earlier(df, "k", "ts", "id", out="n").collect()}
+    some = count_earlier(df, "k", "ts", "id", out="n", asked=F.col("k") == "x").collect()
+    assert {r["id"]: r["n"] for r in some} == {i: earlier[i] for k, _, i in rows if k == "x"}
     prev = {r["id"]: r["p"] for r in previous_in_order(df, "k", "ts", "id", out_ts="p").collect()}
     for k, ts, i in rows:
         assert earlier[i] == sum(1 for k2, t2, _ in rows if k2 == k and t2 < ts)
