@@ -4,7 +4,8 @@ Every pair of documents whose shingle sets are similar enough is found, and
 the result is each document's component under those links.
 
 1. One pass gives each document its set size, a digest of its set and its
-   count vector: how many of its shingles fall into each of 64 hash groups.
+   count vector: how many of its shingles fall into each of its hash groups,
+   which are 64 or, for a larger set, more.
    Documents with equal sets are one class, represented by the smallest id.
 2. Routing. Similar sets differ in few shingles: at 85 percent, in at most
    15/85 of the smaller one. Split over one more cell than that, at least one
@@ -12,9 +13,10 @@ the result is each document's component under those links.
    content meet in a bucket, that of their smallest id. The untouched cells of
    a small set may all be empty; such sets also meet by their smallest shingles,
    of which similar sets share one. So no similar pair is missed.
-3. Inside a bucket an R-tree over the count vectors joins the documents. The
-   summed minima of two vectors (or of two tree nodes' upper corners) bound
-   the overlap from above, so most pairs end there.
+3. Inside a bucket an R-tree over the count vectors, summed up to 64 groups,
+   joins the documents. The summed minima of two vectors (or of two tree nodes'
+   upper corners) bound the overlap from above. In 64 groups all large sets look
+   alike, so their pairs are bounded again in all groups. Most pairs end there.
 4. Documents with a surviving pair are compared on their full sets within
    their bucket, unless other links connect them already. So a large group of
    near copies is never expanded into all its pairs.
@@ -34,10 +36,15 @@ from riskloom.llm.words import mix, shingle_set, words
 from riskloom.session import shared_dir
 
 GROUPS = 64
+#: Hash groups of the largest sets, as a power of two.
+FINEST = 12
 #: Documents of one bucket that are joined at a time; larger buckets are joined block by block.
 BLOCK = 512
 LEAF = 16
 _SALT = np.uint64(0xD6E8FEB86659FD93)
+#: Cell contents are sent without so many of their 8 bytes. The few that then look alike
+#: only make documents meet for nothing.
+KEY_FROM = 3
 #: Documents hashed at a time, which bounds a task's memory.
 ROWS = 500
 #: Rows of three numbers, about 48 MB, are broadcast to pick out their texts; more are joined by a shuffle.
@@ -52,6 +59,27 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[int, np.n
                 yield doc, shingle_set(found.hashes[found.first[i] : found.first[i + 1]], n)
 
 
+def _counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each hash group; a large set has so many
+    groups that each holds 4 to 8."""
+    bits = min(max((len(shingles) // 4).bit_length() - 1, GROUPS.bit_length() - 1), FINEST)
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits).astype("<u4")
+
+
+def _fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same counts in fewer groups."""
+    return counts.reshape(groups, -1).sum(axis=1, dtype=np.uint32)
+
+
+def _bytes(values: np.ndarray) -> bytes:
+    """The bytes of equal weight together, since most high ones are 0."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _values(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _profile(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +88,7 @@ def _profile(n: int):
                 ids.append(doc)
                 sizes.append(len(shingles))
                 digests.append(mix(shingles).sum(dtype=np.uint64).tobytes() + mix(shingles ^ _SALT).sum(dtype=np.uint64).tobytes())
-                vectors.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                vectors.append(_bytes(_counts(shingles)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(vectors, pa.binary())],
                 names=["doc_id", "n_shingles", "digest", "groups"],
@@ -106,8 +134,9 @@ def _route(n: int, percent: int, parts: int):
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(found, pa.int64()),
-                pa.array([key[order[a:b]].tobytes() for a, b in zip(at, ends)], pa.binary()),
-                pa.array([doc[order[a:b]].tobytes() for a, b in zip(at, ends)], pa.binary()),
+                pa.array([_bytes(key[order[a:b]])[KEY_FROM * (b - a) :] for a, b in zip(at, ends)], pa.binary()),
+                # Steps from one document to the next are small numbers or none.
+                pa.array([pa.compress(_bytes(np.diff(doc[order[a:b]], prepend=0)), codec="zstd", asbytes=True) for a, b in zip(at, ends)], pa.binary()),
             ],
             names=["part", "keys", "docs"],
         )
@@ -140,8 +169,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.setdefault(part, []).append((keys, docs))
     while parts:
         _, rows = parts.popitem()
-        key = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
-        doc = np.frombuffer(b"".join(r[1] for r in rows), np.int64)
+        key = np.concatenate([_values(bytes(len(keys) // (8 - KEY_FROM) * KEY_FROM) + keys, "<u8") for keys, _ in rows])
+        doc = np.concatenate([np.cumsum(_values(pa.decompress(docs, len(keys) // (8 - KEY_FROM) * 8, codec="zstd", asbytes=True), "<i8")) for keys, docs in rows])
         order = np.argsort(key, kind="stable")
         key, doc = key[order], doc[order]
         first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
@@ -194,6 +223,28 @@ def overlap_join(vectors: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[
     return order[i[apart]], order[j[apart]]
 
 
+def candidate_pairs(counts: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of different ``groups`` whose counts allow the similarity, in
+    as many hash groups as both sets have."""
+    i, j = overlap_join(np.stack([_fold(c, GROUPS) for c in counts]), sizes, percent)
+    apart = groups[i] != groups[j]
+    i, j = i[apart], j[apart]
+    fine = np.array([len(c) for c in counts])
+    level = np.minimum(fine[i], fine[j])
+    keep = level == GROUPS
+    for n in np.unique(level[~keep]):
+        pairs = np.flatnonzero(level == n)
+        used, place = np.unique(np.r_[i[pairs], j[pairs]], return_inverse=True)
+        vectors = np.stack([_fold(counts[k], n) for k in used])
+        a, b = place.reshape(2, -1)
+        step = 2**21 // n
+        for k in range(0, len(pairs), step):
+            some = pairs[k : k + step]
+            shared = np.minimum(vectors[a[k : k + step]], vectors[b[k : k + step]]).sum(axis=1, dtype=np.int64)
+            keep[some] = (100 + percent) * shared >= percent * (sizes[i[some]] + sizes[j[some]])
+    return i[keep], j[keep]
+
+
 def _possible(percent: int):
     """Documents of each block that may be similar to one of another component."""
 
@@ -202,10 +253,8 @@ def _possible(percent: int):
             for block, row in zip(batch.column(0).to_pylist(), batch.column(1)):
                 items = row.values
                 doc, comp, size = (items.field(k).to_numpy() for k in ("doc_id", "component_id", "n_shingles"))
-                vectors = np.frombuffer(b"".join(items.field("groups").to_pylist()), "<u4").reshape(-1, GROUPS)
-                i, j = overlap_join(vectors, size, percent)
-                cross = comp[i] != comp[j]
-                keep = np.r_[i[cross], j[cross]]
+                i, j = candidate_pairs([_values(c, "<u4") for c in items.field("groups").to_pylist()], size, comp, percent)
+                keep = np.r_[i, j]
                 keep = keep[np.unique(doc[keep], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(keep), block)), pa.array(doc[keep]), pa.array(comp[keep])], names=["block", "doc_id", "component_id"]
@@ -225,8 +274,7 @@ def _links(percent: int):
                 items = row.values
                 doc, group = items.field("doc_id").to_numpy(), items.field("component_id").to_numpy().copy()
                 sets = [np.frombuffer(s, np.uint64) for s in items.field("shingles").to_pylist()]
-                vectors = np.stack([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets])
-                i, j = overlap_join(vectors, np.array([len(s) for s in sets]), percent)
+                i, j = candidate_pairs([_counts(s) for s in sets], np.array([len(s) for s in sets]), group, percent)
                 order = np.argsort(i, kind="stable")
                 i, j = i[order], j[order]
                 first = np.flatnonzero(np.diff(i, prepend=-1))

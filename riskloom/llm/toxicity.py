@@ -44,6 +44,8 @@ SIGNATURE, KEY = 64, 2
 _SALTS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))[:, None]
 #: Sequences hashed at a time, which bounds a task's memory.
 SEQUENCES = 4096
+#: Entries and contexts, and texts to be signed, that a task holds at a time.
+EVIDENCE, TEXTS = 100_000, 500
 #: Everyday phrases in which an otherwise abusive word is harmless.
 BENIGN = ("trash can", "trash cans", "trash bin", "trash bag", "trash bags", "trash collection", "clown fish", "circus clown", "pond scum", "soap scum", "sore loser")
 
@@ -71,8 +73,15 @@ def _entries(word: str) -> Iterator[str]:
 
 
 def _evidence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per entry: the toxic contexts it has (hashes of its neighbours and its
-    own ending), and how many toxic and clean documents hold it."""
+    """Per entry: the toxic contexts it has (its neighbours and its own ending),
+    and how many toxic and clean documents hold it. Both come in several parts,
+    so that a task holds few at a time."""
+
+    def parts() -> Iterator[pd.DataFrame]:
+        clean, toxic = docs
+        yield pd.DataFrame([(e, c, 0, 0) for e, c in contexts], columns=["entry", "context", "clean", "toxic"])
+        yield pd.DataFrame([(e, None, clean.get(e, 0), toxic.get(e, 0)) for e in clean | toxic], columns=["entry", "context", "clean", "toxic"])
+
     contexts, docs = set(), (defaultdict(int), defaultdict(int))
     for frame in frames:
         for text, toxic in zip(frame["text"], frame["toxic"]):
@@ -83,15 +92,16 @@ def _evidence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         contexts.add((entry, f"{before} {word} {after}"))
             for entry in {e for word in set(found) for e in _entries(word)}:
                 docs[toxic][entry] += 1
-    clean, toxic = docs
-    yield pd.DataFrame([(e, c, 0, 0) for e, c in contexts], columns=["entry", "context", "clean", "toxic"])
-    yield pd.DataFrame([(e, None, clean.get(e, 0), toxic.get(e, 0)) for e in clean | toxic], columns=["entry", "context", "clean", "toxic"])
+            if len(contexts) + len(docs[0]) + len(docs[1]) > EVIDENCE:
+                yield from parts()
+                contexts, docs = set(), (defaultdict(int), defaultdict(int))
+    yield from parts()
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text, the least value of each of ``SIGNATURE`` hashes over its sequences.
     Two texts agree in about as many as their similarity says."""
-    for batch in batches:
+    for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
         found, signs = words(batch.column(2), marks=False), []
         for a, b in zip(found.first, found.first[1:]):
             own = shingle_set(found.hashes[a:b], 3) if a < b else np.zeros(1, np.uint64)

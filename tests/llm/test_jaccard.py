@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import jaccard
-from riskloom.llm.jaccard import document_components, overlap_join, similar_documents
+from riskloom.llm.jaccard import candidate_pairs, document_components, overlap_join, similar_documents
 
 
 def shingles(text, n):
@@ -74,6 +74,14 @@ def test_tree_join_keeps_every_possible_pair():
     assert {frozenset(p) for p in zip(i.tolist(), j.tolist())} == {frozenset(p) for p in want.tolist()}
 
 
+def test_large_unrelated_sets_are_no_candidates():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 2**64, size, np.uint64)) for size in (700, 2000, 2100, 9000, 9500, 60_000)]
+    sets += [np.unique(np.r_[s[: len(s) * 19 // 20], rng.integers(0, 2**64, len(s) // 20, np.uint64)]) for s in sets]
+    i, j = candidate_pairs([jaccard._counts(s) for s in sets], np.array([len(s) for s in sets]), np.arange(12), 80)
+    assert sorted(zip(np.minimum(i, j).tolist(), np.maximum(i, j).tolist())) == [(k, k + 6) for k in range(6)]
+
+
 def test_whole_table(spark, sf001):
     texts = dict(map(tuple, spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()))
     assert sorted(map(tuple, document_components(spark, sf001).collect())) == brute_force(texts, 4, 85)

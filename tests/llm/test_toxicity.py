@@ -2,6 +2,9 @@
 
 import random
 
+import pandas as pd
+
+from riskloom.llm import toxicity
 from riskloom.llm.toxicity import document_toxicity, fold, learn_lexicon, score_toxicity
 
 
@@ -34,6 +37,19 @@ def test_learned_lexicon_scores(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_evidence_comes_in_small_parts(monkeypatch):
+    texts = pd.DataFrame(make_texts(), columns=["doc_id", "text", "toxic"])
+
+    def summed(limit):
+        monkeypatch.setattr(toxicity, "EVIDENCE", limit)
+        parts = list(toxicity._evidence(iter([texts])))
+        found = pd.concat(parts).groupby("entry").agg({"context": "nunique", "clean": "sum", "toxic": "sum"})
+        return max(map(len, parts)), found
+
+    (largest, found), (_, whole) = summed(1000), summed(10**9)
+    assert largest < 1500 and found.equals(whole)
+
+
 def test_copies_neither_add_nor_remove_words(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("bdfghjkmnprtuvw", k=6)) for _ in range(2000)]
