@@ -22,16 +22,26 @@ twice.
 
 Cost: the rows and probes are shuffled by range, again by (partition, key)
 for the local totals, and once more by row id to gather each row's probes;
-every shuffle is balanced whatever the skew.
+every shuffle is balanced whatever the skew. The number of partitions follows
+the number of rows, so a task sorts no more of them when the table grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import shared_dir
 
+#: Rows and probes that a partition is meant to hold.
+PART_ROWS = 500_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for so many rows and probes: the session's number or, if they
+    would hold more than ``PART_ROWS`` each, as many as it takes."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // PART_ROWS))
+
 
 def running_totals(
     df: DataFrame,
@@ -57,25 +67,17 @@ def running_totals(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or partitions_for(spark, df.count() * (1 + len(probes)))
     x = F.unix_micros(F.col(ts))
-    measures = [F.col(c) for c in sums]
     names = ["at", *probes]
-    real = df.select(
-        F.col(row_id).alias("_id"), F.col(key).alias("_k"), x.alias("_x"), F.lit(0).alias("_kind"),
-        *[m.alias(f"_m{i}") for i, m in enumerate(measures)],
-    )
-    parts = [real]
-    for j, offset in enumerate(probes.values(), start=1):
-        parts.append(
-            df.select(
-                F.col(row_id).alias("_id"), F.col(key).alias("_k"), (x + F.lit(offset)).alias("_x"), F.lit(j).alias("_kind"),
-                *[F.lit(None).cast(real.schema[f"_m{i}"].dataType).alias(f"_m{i}") for i in range(len(measures))],
-            )
+    at = [
+        F.struct(
+            (x + F.lit(offset)).alias("_x"), F.lit(j).alias("_kind"),
+            *[(F.lit(None).cast(df.schema[c].dataType) if j else F.col(c)).alias(f"_m{i}") for i, c in enumerate(sums)],
         )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        for j, offset in enumerate([0, *probes.values()])
+    ]
+    rows = df.select(F.col(row_id).alias("_id"), F.col(key).alias("_k"), F.explode(F.array(*at)).alias("_at")).select("_id", "_k", "_at.*")
     return _totals(rows, row_id, key, ts, names, sums, previous, n_parts)
 
 
@@ -97,7 +99,7 @@ def as_of_totals(
     plan as :func:`running_totals`; ``probe_id`` must be unique."""
     spark = events.sparkSession
     shared_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or partitions_for(spark, events.count() + probes.count() * len(offsets))
     names = list(offsets)
     real = events.select(
         F.lit(None).cast(probes.schema[probe_id].dataType).alias("_id"), F.col(key).alias("_k"),
@@ -147,7 +149,8 @@ def _totals(
     if previous:
         before = Window.partitionBy("_pid", "_k").orderBy("_x", "_kind", "_id").rowsBetween(Window.unboundedPreceding, -1)
         local_cols.append(F.last(F.when(is_real, F.struct("_x", "_id")), ignorenulls=True).over(before).alias("_lp"))
-    local = ranged.select("_id", "_k", "_x", "_kind", "_pid", *local_cols)
+    # Dealt out by number, since partitions that are small when compressed would be merged.
+    local = ranged.repartition(n_parts, "_pid", "_k").select("_id", "_k", "_x", "_kind", "_pid", *local_cols)
 
     # Totals of each key within each partition (taken at its last row), then
     # the running total over the key's earlier partitions.

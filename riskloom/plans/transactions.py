@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.claims import count_where
-from riskloom.operators.prefix import running_totals
+from riskloom.operators.prefix import partitions_for, running_totals
 from riskloom.session import use_utc
 from riskloom.sources.tables import read_table
 
@@ -25,6 +25,14 @@ def _transactions(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
+def _dealt_transactions(spark: SparkSession, data_dir: str, points: int, *cols: str) -> tuple[DataFrame, int]:
+    """Each transaction once, and the number of partitions for running totals
+    at ``points`` times per transaction."""
+    tx = _transactions(spark, data_dir, "transaction_id", *cols)
+    parts = partitions_for(spark, tx.count() * points)
+    return tx.repartition(parts, "transaction_id").dropDuplicates(["transaction_id"]), parts
+
+
 def trailing_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction: the customer's 24-hour trailing amount sum and mean and
     one-hour trailing count, over ``(t - w, t]``: running totals at ``t``
@@ -50,10 +58,10 @@ def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     one (order by time, then id), and counts in ``[t - 1h, t)`` and
     ``[t - 24h, t)`` (running totals just before ``t`` minus just before
     ``t - w``)."""
-    tx = _transactions(spark, data_dir, "transaction_id", "customer_id", "event_timestamp").dropDuplicates(["transaction_id"])
+    tx, parts = _dealt_transactions(spark, data_dir, 4, "customer_id", "event_timestamp")
     t = running_totals(
         tx, "transaction_id", "customer_id", "event_timestamp",
-        {"before": -1, "hour": -(HOUR + 1), "day": -(DAY + 1)}, previous=True,
+        {"before": -1, "hour": -(HOUR + 1), "day": -(DAY + 1)}, previous=True, partitions=parts,
     )
     minutes = F.floor((F.unix_micros(F.col("event_timestamp")) - F.unix_micros(F.col("prev_ts"))) / F.lit(60 * MICROS))
     return t.select(

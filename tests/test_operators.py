@@ -239,6 +239,19 @@ def test_key_builders(spark):
     ]
 
 
+def test_running_totals_use_more_partitions_for_more_rows(spark, monkeypatch):
+    from riskloom.operators import prefix
+
+    seen = []
+    monkeypatch.setattr(prefix, "PART_ROWS", 10)
+    monkeypatch.setattr(prefix, "_totals", lambda *args: seen.append(args[-1]) or args[0])
+    for n in (1000, 2000):
+        df = spark.range(n).select("id", F.lit("a").alias("k"), F.timestamp_micros("id").alias("ts"))
+        prefix.running_totals(df, "id", "k", "ts", {"before": -1})
+        prefix.as_of_totals(df, df, "id", "k", "ts", "ts", {"before": -1})
+    assert seen == [200, 200, 400, 400]
+
+
 def test_running_totals_match_brute_force_across_partitions(spark):
     from decimal import Decimal
 
