@@ -37,10 +37,10 @@ def trailing_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction: the customer's 24-hour trailing amount sum and mean and
     one-hour trailing count, over ``(t - w, t]``: running totals at ``t``
     minus running totals at ``t - w``."""
-    tx = _transactions(spark, data_dir, "transaction_id", "customer_id", "event_timestamp", "amount").dropDuplicates(
-        ["transaction_id"]
+    tx, parts = _dealt_transactions(spark, data_dir, 3, "customer_id", "event_timestamp", "amount")
+    t = running_totals(
+        tx, "transaction_id", "customer_id", "event_timestamp", {"day": -DAY, "hour": -HOUR}, sums=("amount",), partitions=parts
     )
-    t = running_totals(tx, "transaction_id", "customer_id", "event_timestamp", {"day": -DAY, "hour": -HOUR}, sums=("amount",))
     n_amounts = F.col("cnt_at_amount") - F.coalesce(F.col("cnt_day_amount"), F.lit(0))
     amount_sum = F.when(
         n_amounts > 0, F.coalesce(F.col("sum_at_amount"), F.lit(0)) - F.coalesce(F.col("sum_day_amount"), F.lit(0))
